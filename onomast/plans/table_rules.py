@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onomast.functions import sql_rules as S
 from onomast.functions.tables import array_size_nullable, clean_columns
 from onomast.operators.counting import element_counts, element_shares, size_histogram
 from onomast.sources.clean_table import append_rows, create_clean_table, register_delimited_lines
@@ -174,3 +175,61 @@ def script_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("gender_share").alias("report"), F.col("gender").alias("key"), F.col("p").alias("value")
     )
     return counts.unionByName(hist).unionByName(shares)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+_LINES_AS_CLEAN = f"(SELECT {S.clean_row('value')} FROM name_lines)"
+
+CLEAN_ROWS_FROM_LINES_SQL = f"SELECT {S.clean_row('value')} FROM name_lines"
+
+CLEAN_ROWS_FROM_FIELDS_SQL = """
+SELECT nullif(firstname, '') AS firstname,
+       CASE WHEN gender = '' THEN NULL ELSE string_split(gender, ',') END AS gender,
+       CASE WHEN origin = '' THEN NULL ELSE string_split(origin, ',') END AS origin,
+       version
+FROM name_fields
+"""
+
+
+def _origin_count_sql(src: str) -> str:
+    return f"""
+SELECT o AS origin, count(o) AS quantity_origin
+FROM (SELECT unnest(origin) AS o FROM {src} t) e
+GROUP BY o
+"""
+
+
+def _histogram_sql(src: str, column: str) -> str:
+    return f"""
+SELECT 'x=' || CAST(len({column}) AS VARCHAR) AS bucket, count(*) AS nb_name
+FROM {src} t
+GROUP BY 1
+"""
+
+
+def _share_sql(src: str, column: str) -> str:
+    return f"""
+WITH c AS (SELECT x, count(x) AS n FROM (SELECT unnest({column}) AS x FROM {src} t) e GROUP BY x)
+SELECT x AS {column}, {S.percent_double('n', 'sum(n) OVER ()')} AS p FROM c
+"""
+
+
+ORIGIN_COUNT_SQL = _origin_count_sql("name_clean")
+GENDER_COUNT_SQL = """
+SELECT g AS gender, count(g) AS nb_gender
+FROM (SELECT unnest(gender) AS g FROM name_clean) e
+GROUP BY g
+"""
+ORIGIN_HISTOGRAM_SQL = _histogram_sql("name_clean", "origin")
+GENDER_HISTOGRAM_SQL = _histogram_sql("name_clean", "gender")
+GENDER_SHARE_SQL = _share_sql("name_clean", "gender")
+ORIGIN_SHARE_SQL = _share_sql("name_clean", "origin")
+LINES_ORIGIN_COUNT_SQL = _origin_count_sql(_LINES_AS_CLEAN)
+LINES_ORIGIN_HISTOGRAM_SQL = _histogram_sql(_LINES_AS_CLEAN, "origin")
+LINES_GENDER_SHARE_SQL = _share_sql(_LINES_AS_CLEAN, "gender")
+EARLIER_PLUS_LINES_ORIGIN_COUNT_SQL = _origin_count_sql(
+    f"(SELECT origin FROM name_clean UNION ALL SELECT origin FROM {_LINES_AS_CLEAN} l)"
+)
