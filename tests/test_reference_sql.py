@@ -30,6 +30,11 @@ CASES = {
     "script_origin_histogram": (table_rules.script_origin_histogram, table_rules.LINES_ORIGIN_HISTOGRAM_SQL),
     "script_gender_share": (table_rules.script_gender_share, table_rules.LINES_GENDER_SHARE_SQL),
     "raw_fields_view": (deliveries.raw_fields_view_report, deliveries.RAW_FIELDS_VIEW_SQL),
+    "origin_length_histogram_by_delivery": (
+        deliveries.origin_length_histogram_by_delivery,
+        deliveries.ORIGIN_SIZES_BY_DELIVERY_SQL,
+    ),
+    "gender_share_by_landing_day": (deliveries.gender_share_by_landing_day, deliveries.GENDER_SHARES_BY_LANDING_DAY_SQL),
     "line_tokens": (line_audits.line_tokens, line_audits.LINE_TOKENS_SQL),
     "dialect_diff_lines": (line_audits.dialect_diff_lines_report, line_audits.DIALECT_DIFF_LINES_SQL),
     "dialect_compare_origin_counts": (
