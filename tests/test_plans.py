@@ -28,3 +28,10 @@ def test_line_job_scans_only_the_value_column(spark):
     plan = _plan(line_rules.count_origins(line_rules.usable_lines(lines, 3), strict=False))
     assert "ReadSchema: struct<value:string>" in plan
     assert "EvalPython" not in plan
+
+
+def test_name_lookup_runs_python_on_distinct_names_only(spark):
+    from onomast.plans import lookup
+
+    df = lookup.name_lookup(spark, data_dir("sf0.01"))
+    assert "EvalPython" not in _plan(df)
