@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space characters: TAB..CR, space, NEL, no-break space, ogham
 # space mark, en quad..hair space, line and paragraph separators, narrow
-# no-break space, medium mathematical space, ideographic space (Java regex).
-UNICODE_WHITESPACE_CLASS = (
-    r"[\u0009-\u000D\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -45,8 +47,7 @@ def percent_float(count, total) -> Column:
 
 def strip_unicode_whitespace(c) -> Column:
     """Remove leading and trailing Unicode white space."""
-    ws = UNICODE_WHITESPACE_CLASS
-    return F.regexp_replace(col_of(c), f"^{ws}+|{ws}+$", "")
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE_CHARS))
 
 
 def normalize_token(c) -> Column:

@@ -8,7 +8,7 @@ empty pieces and spacing exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.functions.common import col_of
@@ -17,10 +17,10 @@ NULL_MARKER = "\\N"
 
 # A decimal number: optional sign, digits, optional point and fraction,
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Characters at or below U+0020 (control characters and space).
-LOW_CHARS_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+LOW_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def pieces(value) -> Column:
@@ -43,12 +43,49 @@ def split_to_array(c) -> Column:
     return F.split(empty_to_null(c), ",")
 
 
+def trim_low_chars(c) -> Column:
+    """Remove leading and trailing characters at or below U+0020."""
+    return F.btrim(col_of(c), F.lit(LOW_CHARS))
+
+
 def lenient_double(c) -> Column:
     """Trim characters at or below U+0020, then read a decimal number; else null."""
-    trimmed = F.regexp_replace(col_of(c), LOW_CHARS_EDGES, "")
+    trimmed = trim_low_chars(c)
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
+def typed_fields(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the four typed delimited-table columns of ``value``.
+
+    The line is split once and the version piece trimmed once, in their own
+    projections, so the per-line work is not repeated inside the conditional
+    number parsing.
+    """
+    split_once = df.select(*keep, pieces(value).alias("_pieces"))
+    k = [F.col(c) for c in keep]
+
+    def piece(i: int) -> Column:
+        return F.nullif(F.get(F.col("_pieces"), F.lit(i)), F.lit(NULL_MARKER))
+
+    trimmed = split_once.select(
+        *k,
+        piece(0).alias("firstname"),
+        piece(1).alias("gender"),
+        piece(2).alias("origin"),
+        trim_low_chars(piece(3)).alias("_version"),
+    )
+    v = F.col("_version")
+    return trimmed.select(
+        *k, "firstname", "gender", "origin", F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double")).alias("version")
+    )
+
+
+def clean_rows(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the four clean-table columns of each line."""
+    typed = typed_fields(df, value, keep)
+    return typed.select(*keep, *clean_columns("firstname", "gender", "origin", "version"))
+
+
 def raw_fields(value) -> list[Column]:
     """The four typed columns of the delimited table (strings unchanged, version parsed)."""
     return [

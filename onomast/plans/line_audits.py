@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onomast.functions import sql_rules as S
 from onomast.functions.common import percent_double, percent_float, prefix_label
 from onomast.functions.lines import field_count, gender_tokens, job_field, list_length, origin_tokens
-from onomast.functions.tables import LOW_CHARS_EDGES, DECIMAL_PATTERN, NULL_MARKER, pieces, table_list
+from onomast.functions.tables import DECIMAL_PATTERN, NULL_MARKER, pieces, table_list, trim_low_chars
 from onomast.sources.tables import name_lines
 
 
@@ -150,7 +150,7 @@ def line_quality_report(lines: DataFrame) -> DataFrame:
     p = pieces(v)
     n = field_count(v)
     version = F.get(p, F.lit(3))
-    version_trimmed = F.regexp_replace(version, LOW_CHARS_EDGES, "")
+    version_trimmed = trim_low_chars(version)
     checks = {
         "blank": v == "",
         "short_gender": n < 2,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onomast.functions.tables import raw_fields
+from onomast.functions.tables import typed_fields
 from onomast.sources.workspace import fresh_path
 
 CLEAN_TABLE_DDL = "firstname STRING, gender ARRAY<STRING>, origin ARRAY<STRING>, version DOUBLE"
@@ -44,6 +44,6 @@ def register_delimited_lines(spark: SparkSession, lines: DataFrame, view: str) -
     kept); a missing piece or ``\\N`` is null, '' stays '', later pieces are
     ignored, and the version is read leniently as a decimal number.
     """
-    typed = lines.select(*raw_fields("value"))
+    typed = typed_fields(lines)
     typed.createOrReplaceTempView(view)
     return typed

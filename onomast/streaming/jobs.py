@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from onomast.functions.common import prefix_label
 from onomast.functions.lines import field_count
-from onomast.functions.tables import clean_from_line, table_list
+from onomast.functions.tables import clean_rows, table_list
 from onomast.operators.counting import with_share
 from onomast.streaming.landing import BATCH_COLUMN, batch_writer
 
@@ -45,7 +45,7 @@ def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
 
 def clean_rows_with_id(lines: DataFrame) -> DataFrame:
     """line_id plus the four clean columns (table rules)."""
-    return lines.select("line_id", *clean_from_line("value"))
+    return clean_rows(lines, keep=("line_id",))
 
 
 def start_clean_load(lines: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -92,7 +92,7 @@ def start_first_delivery_load(
             F.col("first_landed_at").isNull().alias("is_new"),
         )
         kept = batch.join(decided, "source_file").where(F.col("landed_at") == F.col("first_landed_at"))
-        rows = kept.select("line_id", "source_file", "line_no", *clean_from_line("value"))
+        rows = clean_rows(kept, keep=("line_id", "source_file", "line_no"))
         rows.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
         decided.where("is_new").drop("is_new").write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
