@@ -8,7 +8,7 @@ return JVM-side Column expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.functions.common import col_of
@@ -23,6 +23,30 @@ def job_fields(value) -> Column:
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ";"))
 
 
+JOB_FIELDS = "_job_fields"
+
+
+def with_job_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` plus its line fields as an array column, computed once per line.
+
+    Later expressions read the fields from this column; Catalyst keeps the
+    split in its own projection because it is referenced more than once.
+    """
+    if JOB_FIELDS in df.columns:
+        return df
+    return df.withColumn(JOB_FIELDS, job_fields(value))
+
+
+def field_at(k: int) -> Column:
+    """Field ``k`` read from the precomputed fields column (see :func:`with_job_fields`)."""
+    return F.get(F.col(JOB_FIELDS), F.lit(k))
+
+
+def fields_count() -> Column:
+    """Number of fields read from the precomputed fields column."""
+    return F.size(F.col(JOB_FIELDS))
+
+
 def field_count(value) -> Column:
     """Number of line fields (0 for a blank line or one of only semicolons)."""
     return F.size(job_fields(value))
@@ -62,7 +86,7 @@ def list_length(field: Column) -> Column:
     )
 
 
-def require_fields(value, minimum: int, payload: Column, job: str) -> Column:
+def require_fields(value, minimum: int, payload: Column, job: str, count: Column | None = None) -> Column:
     """``payload``, or a runtime error for a line with fewer than ``minimum`` fields.
 
     This reproduces the line jobs' all-or-nothing behaviour: one short line
@@ -72,4 +96,5 @@ def require_fields(value, minimum: int, payload: Column, job: str) -> Column:
         F.lit(f"{job}: a line has fewer than {minimum} ';'-separated fields: "),
         col_of(value),
     )
-    return F.when(field_count(value) < minimum, F.raise_error(message)).otherwise(payload)
+    n = field_count(value) if count is None else count
+    return F.when(n < minimum, F.raise_error(message)).otherwise(payload)

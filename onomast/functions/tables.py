@@ -28,6 +28,22 @@ def pieces(value) -> Column:
     return F.split(col_of(value), ";")
 
 
+PIECES = "_pieces"
+
+
+def with_pieces(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` plus all ';'-pieces of its lines as an array column, computed once per line."""
+    if PIECES in df.columns:
+        return df
+    return df.withColumn(PIECES, pieces(value))
+
+
+def list_at(k: int) -> Column:
+    """The clean array for piece ``k``, read from the precomputed pieces column."""
+    piece = F.nullif(F.get(F.col(PIECES), F.lit(k)), F.lit(NULL_MARKER))
+    return split_to_array(piece)
+
+
 def raw_piece(value, k: int) -> Column:
     """Piece ``k`` as the delimited reader exposes it: null if missing or exactly ``\\N``."""
     return F.nullif(F.get(pieces(value), F.lit(k)), F.lit(NULL_MARKER))

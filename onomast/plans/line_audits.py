@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from onomast.functions import sql_rules as S
 from onomast.functions.common import percent_double, percent_float, prefix_label
-from onomast.functions.lines import field_count, gender_tokens, job_field, list_length, origin_tokens
-from onomast.functions.tables import DECIMAL_PATTERN, NULL_MARKER, pieces, table_list, trim_low_chars
+from onomast.functions.lines import (
+    field_at,
+    field_count,
+    fields_count,
+    gender_tokens,
+    list_length,
+    origin_tokens,
+    with_job_fields,
+)
+from onomast.functions.tables import DECIMAL_PATTERN, NULL_MARKER, list_at, pieces, trim_low_chars, with_pieces
 from onomast.sources.tables import name_lines
 
 
@@ -22,17 +30,22 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
+def _split_once(lines: DataFrame) -> DataFrame:
+    """Lines with their line-rule fields and table-rule pieces, each split once."""
+    return with_pieces(with_job_fields(lines))
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Both readings of each line side by side (one row per line)."""
-    n = field_count("value")
-    return lines.select(
+    n = fields_count()
+    return _split_once(lines).select(
         "line_id",
         n.alias("field_count"),
-        F.when(n >= 3, origin_tokens(job_field("value", 2))).alias("job_origins"),
-        F.when(n >= 3, list_length(job_field("value", 2))).alias("job_length"),
-        F.when(n >= 2, gender_tokens(job_field("value", 1))).alias("job_genders"),
-        table_list("value", 2).alias("table_origins"),
-        table_list("value", 1).alias("table_genders"),
+        F.when(n >= 3, origin_tokens(field_at(2))).alias("job_origins"),
+        F.when(n >= 3, list_length(field_at(2))).alias("job_length"),
+        F.when(n >= 2, gender_tokens(field_at(1))).alias("job_genders"),
+        list_at(2).alias("table_origins"),
+        list_at(1).alias("table_genders"),
     )
 
 
@@ -60,20 +73,19 @@ def _side(job_applies: Column, job: Column, table: Column) -> Column:
 
 
 def _both_sides(lines: DataFrame, min_fields: int, job: Column, table: Column) -> DataFrame:
-    n = field_count("value")
-    stacked = lines.select(F.explode(_side(n >= min_fields, job, table)).alias("e"))
+    stacked = _split_once(lines).select(F.explode(_side(fields_count() >= min_fields, job, table)).alias("e"))
     return stacked.groupBy(F.col("e.v").alias("v")).agg(
         F.sum("e.j").cast("long").alias("job"), F.sum("e.t").cast("long").alias("table")
     )
 
 
 def dialect_compare_origin_counts(lines: DataFrame) -> DataFrame:
-    both = _both_sides(lines, 3, origin_tokens(job_field("value", 2)), table_list("value", 2))
+    both = _both_sides(lines, 3, origin_tokens(field_at(2)), list_at(2))
     return both.select(F.col("v").alias("origin"), F.col("job").alias("job_count"), F.col("table").alias("table_count"))
 
 
 def dialect_compare_gender_shares(lines: DataFrame) -> DataFrame:
-    both = _both_sides(lines, 2, gender_tokens(job_field("value", 1)), table_list("value", 1))
+    both = _both_sides(lines, 2, gender_tokens(field_at(1)), list_at(1))
     job_total = both.select(F.sum("job")).scalar()
     table_total = both.select(F.sum("table")).scalar()
     return both.select(
@@ -85,14 +97,14 @@ def dialect_compare_gender_shares(lines: DataFrame) -> DataFrame:
 
 def dialect_compare_histogram(lines: DataFrame) -> DataFrame:
     """Line-rule and table-rule origin-length buckets side by side (null bucket for null lists)."""
-    n = field_count("value")
-    job_bucket = prefix_label(list_length(job_field("value", 2)))
-    table_bucket = prefix_label(F.array_size(table_list("value", 2)))
+    n = fields_count()
+    job_bucket = prefix_label(list_length(field_at(2)))
+    table_bucket = prefix_label(F.array_size(list_at(2)))
     entries = F.array(
         F.struct(job_bucket.alias("b"), F.when(n >= 3, 1).otherwise(0).alias("j"), F.lit(0).alias("t")),
         F.struct(table_bucket.alias("b"), F.lit(0).alias("j"), F.lit(1).alias("t")),
     )
-    stacked = lines.select(F.explode(entries).alias("e")).where((F.col("e.j") + F.col("e.t")) > 0)
+    stacked = _split_once(lines).select(F.explode(entries).alias("e")).where((F.col("e.j") + F.col("e.t")) > 0)
     return stacked.groupBy(F.col("e.b").alias("bucket")).agg(
         F.sum("e.j").cast("long").alias("job_lines"), F.sum("e.t").cast("long").alias("table_rows")
     )
@@ -100,13 +112,13 @@ def dialect_compare_histogram(lines: DataFrame) -> DataFrame:
 
 def token_totals(lines: DataFrame) -> DataFrame:
     """Token and element totals under both rules, one row (zeros for empty input)."""
-    n = field_count("value")
+    n = fields_count()
     zero = F.lit(0)
-    per_line = lines.select(
-        F.when(n >= 2, F.size(gender_tokens(job_field("value", 1)))).otherwise(zero).alias("jg"),
-        F.when(n >= 3, F.size(origin_tokens(job_field("value", 2)))).otherwise(zero).alias("jo"),
-        F.coalesce(F.array_size(table_list("value", 1)), zero).alias("tg"),
-        F.coalesce(F.array_size(table_list("value", 2)), zero).alias("to"),
+    per_line = _split_once(lines).select(
+        F.when(n >= 2, F.size(gender_tokens(field_at(1)))).otherwise(zero).alias("jg"),
+        F.when(n >= 3, F.size(origin_tokens(field_at(2)))).otherwise(zero).alias("jo"),
+        F.coalesce(F.array_size(list_at(1)), zero).alias("tg"),
+        F.coalesce(F.array_size(list_at(2)), zero).alias("to"),
     )
     return per_line.agg(
         F.count(F.lit(1)).alias("lines"),
