@@ -119,3 +119,18 @@ GENDER_SHARE_BY_ORIGIN_SQL = f"""
 WITH m AS ({ORIGIN_GENDER_MATRIX_SQL})
 SELECT origin, gender, pairs, {S.percent_double('pairs', 'sum(pairs) OVER (PARTITION BY origin)')} AS p FROM m
 """
+
+ORIGIN_COMPONENTS_SQL = """
+WITH RECURSIVE
+sets AS (SELECT list_distinct(origin) AS s FROM name_clean WHERE len(list_distinct(origin)) > 0),
+nodes AS (SELECT DISTINCT unnest(s) AS v FROM sets),
+star AS (SELECT DISTINCT list_min(s) AS a, unnest(s) AS b FROM sets),
+edges AS (SELECT a, b FROM star WHERE a <> b UNION SELECT b, a FROM star WHERE a <> b),
+reach(v, w) AS (
+  SELECT v, v FROM nodes
+  UNION
+  SELECT r.v, e.b FROM reach r JOIN edges e ON r.w = e.a
+),
+labelled AS (SELECT v, min(w) AS component FROM reach GROUP BY v)
+SELECT v AS origin, component, count(*) OVER (PARTITION BY component) AS size FROM labelled
+"""

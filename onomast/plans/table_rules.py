@@ -233,3 +233,12 @@ LINES_GENDER_SHARE_SQL = _share_sql(_LINES_AS_CLEAN, "gender")
 EARLIER_PLUS_LINES_ORIGIN_COUNT_SQL = _origin_count_sql(
     f"(SELECT origin FROM name_clean UNION ALL SELECT origin FROM {_LINES_AS_CLEAN} l)"
 )
+
+SCRIPT_FULL_RUN_SQL = f"""
+SELECT 'origin_count' AS report, origin AS key, CAST(quantity_origin AS DOUBLE) AS value
+FROM ({LINES_ORIGIN_COUNT_SQL}) c
+UNION ALL
+SELECT 'origin_histogram', bucket, CAST(nb_name AS DOUBLE) FROM ({LINES_ORIGIN_HISTOGRAM_SQL}) h
+UNION ALL
+SELECT 'gender_share', gender, p FROM ({LINES_GENDER_SHARE_SQL}) g
+"""

@@ -78,6 +78,8 @@ CASES = {
     "origin_gender_matrix": (cooccurrence.origin_gender_matrix_report, cooccurrence.ORIGIN_GENDER_MATRIX_SQL),
     "gender_share_by_origin": (cooccurrence.gender_share_by_origin_report, cooccurrence.GENDER_SHARE_BY_ORIGIN_SQL),
     "origin_length_quantiles": (estimates.origin_length_quantiles_report, estimates.ORIGIN_LENGTH_QUANTILES_SQL),
+    "origin_components": (cooccurrence.origin_components_report, cooccurrence.ORIGIN_COMPONENTS_SQL),
+    "script_full_run": (table_rules.script_full_run, table_rules.SCRIPT_FULL_RUN_SQL),
     "stream_clean_load": (streams.stream_clean_load, streams.CLEAN_ROWS_WITH_ID_SQL),
     "stream_clean_load_first_delivery": (streams.stream_clean_load_first_delivery, streams.FIRST_DELIVERY_ROWS_SQL),
     "stream_line_quarantine": (streams.stream_line_quarantine, streams.QUARANTINED_LINES_SQL),
