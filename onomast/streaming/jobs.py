@@ -182,8 +182,9 @@ def start_hourly_origin_counts_watermarked(
     """Origin counts per event-time hour, emitted once a window closes.
 
     A window closes when the watermark (the latest event time seen minus
-    ``lateness``) passes its end; lines for closed windows are dropped. State
-    is kept only for open windows. Closed windows go to a Parquet file sink.
+    ``lateness``) passes its end; lines arriving after their window closed
+    (older than the previous batch's watermark) are dropped. State is kept
+    only for open windows. Closed windows go to a Parquet file sink, once.
     """
     elements = _origin_elements(lines.withWatermark("written_at", lateness), "written_at")
     counts = _window_columns(_hourly(elements))
