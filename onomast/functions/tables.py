@@ -102,16 +102,6 @@ def clean_rows(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ())
     return typed.select(*keep, *clean_columns("firstname", "gender", "origin", "version"))
 
 
-def raw_fields(value) -> list[Column]:
-    """The four typed columns of the delimited table (strings unchanged, version parsed)."""
-    return [
-        raw_piece(value, 0).alias("firstname"),
-        raw_piece(value, 1).alias("gender"),
-        raw_piece(value, 2).alias("origin"),
-        lenient_double(raw_piece(value, 3)).alias("version"),
-    ]
-
-
 def clean_columns(firstname, gender, origin, version) -> list[Column]:
     """Clean-table columns from raw typed columns: '' to null, lists to arrays."""
     return [
@@ -122,13 +112,6 @@ def clean_columns(firstname, gender, origin, version) -> list[Column]:
     ]
 
 
-def clean_from_line(value) -> list[Column]:
-    """Clean-table columns straight from a raw line (table rules end to end)."""
-    return clean_columns(
-        raw_piece(value, 0), raw_piece(value, 1), raw_piece(value, 2), lenient_double(raw_piece(value, 3))
-    )
-
-
 def table_list(value, k: int) -> Column:
     """The clean array for piece ``k`` of a line (1 = gender, 2 = origin)."""
     return split_to_array(raw_piece(value, k))

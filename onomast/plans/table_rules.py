@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from onomast.functions import sql_rules as S
 from onomast.functions.tables import array_size_nullable, clean_columns
 from onomast.operators.counting import element_counts, element_shares, size_histogram
-from onomast.sources.clean_table import append_rows, create_clean_table, register_delimited_lines
+from onomast.sources.clean_table import append_rows, create_clean_table, register_delimited_lines, scan_clean_table
 from onomast.sources.tables import name_clean, name_fields, name_lines
 from onomast.sources.workspace import fresh_table_name
 
@@ -66,7 +66,7 @@ def clean_rows_from_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Declare the lines as a delimited table in place and clean it into list columns."""
     view = fresh_table_name("population_raw")
     register_delimited_lines(spark, lines.select("value"), view)
-    return spark.table(view).select(*clean_columns("firstname", "gender", "origin", "version"))
+    return scan_clean_table(spark, view).select(*clean_columns("firstname", "gender", "origin", "version"))
 
 
 def clean_rows_from_fields(fields: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def load_fields(spark: SparkSession, fields: DataFrame, table: str | None = None
 def append_lines_and_count_origins(spark: SparkSession, table: str, lines: DataFrame) -> DataFrame:
     """Append newly landed lines to an existing clean table, then count origins over all of it."""
     load_lines(spark, lines, table)
-    return origin_counts(spark.table(table))
+    return origin_counts(scan_clean_table(spark, table))
 
 
 # ---------------------------------------------------------------------------
@@ -144,17 +144,17 @@ def table_origin_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def script_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rules end to end: load the lines into a clean table, count origins over it."""
     table, _ = load_lines(spark, name_lines(spark, data_dir))
-    return origin_counts(spark.table(table))
+    return origin_counts(scan_clean_table(spark, table))
 
 
 def script_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = load_lines(spark, name_lines(spark, data_dir))
-    return origin_size_histogram(spark.table(table))
+    return origin_size_histogram(scan_clean_table(spark, table))
 
 
 def script_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = load_lines(spark, name_lines(spark, data_dir))
-    return gender_shares(spark.table(table))
+    return gender_shares(scan_clean_table(spark, table))
 
 
 def script_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def script_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     each value cast to double.
     """
     table, _ = load_lines(spark, name_lines(spark, data_dir))
-    clean = spark.table(table)
+    clean = scan_clean_table(spark, table)
     counts = origin_counts(clean).select(
         F.lit("origin_count").alias("report"), F.col("origin").alias("key"), F.col("quantity_origin").cast("double").alias("value")
     )

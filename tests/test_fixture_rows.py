@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
 from onomast.plans import line_rules, table_rules
+from onomast.sources.text import read_key_value_text, write_key_value_text
 from onomast.sources.workspace import fresh_path
 
 BASIC = [
@@ -151,3 +152,11 @@ def test_empty_input_gives_no_rows(spark):
     assert line_rules.count_origins(empty).count() == 0
     assert line_rules.origin_histogram(empty).count() == 0
     assert line_rules.gender_shares(empty).count() == 0
+
+
+def test_key_value_text_round_trip(spark):
+    shares = line_rules.gender_shares(lines_of(spark, EDGE).select("value"))
+    out = fresh_path(spark, "kv")
+    write_key_value_text(shares, "gender", "p", out)
+    back = {r.key: float32(float(r.value)) for r in read_key_value_text(spark, out).collect()}
+    assert back == dict(pairs(shares))
