@@ -53,13 +53,21 @@ def origin_name_index(clean: DataFrame) -> DataFrame:
 
 
 def name_profile(clean: DataFrame) -> DataFrame:
-    """Per firstname (null is a group): rows, sorted distinct genders and origins, highest version."""
+    """Per firstname (null is a group): rows, sorted distinct genders and origins, highest version.
+
+    Genders, origins and one marker per row are stacked and first reduced to
+    distinct (name, kind, value) entries with counts (a code-generated hash
+    aggregation); the per-name lists are then collected from distinct values.
+    """
     tagged = explode_tagged(clean, ["firstname", "version"], {"g": "gender", "o": "origin"})
-    return tagged.groupBy("firstname").agg(
-        F.count_if(is_row()).cast("long").alias("rows"),
-        sort_bytes(F.collect_set(values_of("g"))).alias("genders"),
-        sort_bytes(F.collect_set(values_of("o"))).alias("origins"),
-        F.max(F.when(is_row(), F.col("version"))).alias("max_version"),
+    distinct = tagged.groupBy("firstname", "tag", "v").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(is_row(), F.col("version"))).alias("top")
+    )
+    return distinct.groupBy("firstname").agg(
+        F.sum(F.when(is_row(), F.col("n")).otherwise(F.lit(0))).alias("rows"),
+        sort_bytes(F.collect_list(values_of("g"))).alias("genders"),
+        sort_bytes(F.collect_list(values_of("o"))).alias("origins"),
+        F.max("top").alias("max_version"),
     )
 
 
@@ -68,9 +76,12 @@ def ambiguous_gender_names(clean: DataFrame) -> DataFrame:
     named = clean.where(F.col("firstname").isNotNull())
     norm = F.transform(F.coalesce("gender", F.array().cast("array<string>")), normalize_token)
     tagged = explode_tagged(named.select("firstname", norm.alias("gender")), ["firstname"], {"g": "gender"})
-    per_name = tagged.groupBy("firstname").agg(
-        F.count_if(is_row()).cast("long").alias("rows"),
-        sort_bytes(F.collect_set(values_of("g"))).alias("genders"),
+    distinct = tagged.where(is_row() | F.col("v").isNotNull()).groupBy("firstname", "tag", "v").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_name = distinct.groupBy("firstname").agg(
+        F.sum(F.when(is_row(), F.col("n")).otherwise(F.lit(0))).alias("rows"),
+        sort_bytes(F.collect_list(values_of("g"))).alias("genders"),
     )
     return per_name.where(F.size("genders") >= 2).select("firstname", "genders", "rows")
 
