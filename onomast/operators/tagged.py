@@ -17,11 +17,17 @@ from onomast.functions.common import col_of
 ROW_TAG = "row"
 
 
-def _tagged(tag: str, arr) -> Column:
-    return F.transform(
-        F.coalesce(col_of(arr), F.array().cast("array<string>")),
-        lambda x: F.struct(F.lit(tag).alias("tag"), x.alias("v")),
-    )
+def explode_sides(df: DataFrame, keep: list[str], sides: dict[str, Column]) -> DataFrame:
+    """One row per element of each array, tagged with its key in ``sides``: ``keep`` + ``tag`` + ``v``.
+
+    Two generators (over the sides, then over each side's values) do the
+    tagging, so no per-element lambda runs outside whole-stage codegen. A
+    null array contributes nothing.
+    """
+    empty = F.array().cast("array<string>")
+    stacked = F.array(*[F.struct(F.lit(tag).alias("tag"), F.coalesce(arr, empty).alias("vals")) for tag, arr in sides.items()])
+    per_side = df.select(*keep, F.explode(stacked).alias("_side"))
+    return per_side.select(*keep, F.col("_side.tag").alias("tag"), F.explode("_side.vals").alias("v"))
 
 
 def explode_tagged(df: DataFrame, keep: list[str], arrays: dict[str, str], with_row: bool = True) -> DataFrame:
@@ -29,12 +35,11 @@ def explode_tagged(df: DataFrame, keep: list[str], arrays: dict[str, str], with_
 
     Output columns: ``keep`` + ``tag`` + ``v``. The marker has ``v`` null.
     """
-    parts = []
+    sides: dict[str, Column] = {}
     if with_row:
-        parts.append(F.array(F.struct(F.lit(ROW_TAG).alias("tag"), F.lit(None).cast("string").alias("v"))))
-    parts.extend(_tagged(tag, c) for tag, c in arrays.items())
-    stacked = F.explode(F.concat(*parts)).alias("e")
-    return df.select(*keep, stacked).select(*keep, F.col("e.tag").alias("tag"), F.col("e.v").alias("v"))
+        sides[ROW_TAG] = F.array(F.lit(None).cast("string"))
+    sides.update({tag: col_of(c) for tag, c in arrays.items()})
+    return explode_sides(df, keep, sides)
 
 
 def is_row(tag: str = "tag") -> Column:

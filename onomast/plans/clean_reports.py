@@ -74,9 +74,9 @@ def name_profile(clean: DataFrame) -> DataFrame:
 def ambiguous_gender_names(clean: DataFrame) -> DataFrame:
     """Names recorded with two or more distinct normalized genders, with their row counts."""
     named = clean.where(F.col("firstname").isNotNull())
-    norm = F.transform(F.coalesce("gender", F.array().cast("array<string>")), normalize_token)
-    tagged = explode_tagged(named.select("firstname", norm.alias("gender")), ["firstname"], {"g": "gender"})
-    distinct = tagged.where(is_row() | F.col("v").isNotNull()).groupBy("firstname", "tag", "v").agg(
+    tagged = explode_tagged(named, ["firstname"], {"g": "gender"})
+    normalized = tagged.select("firstname", "tag", F.when(is_row(), F.col("v")).otherwise(normalize_token("v")).alias("v"))
+    distinct = normalized.where(is_row() | F.col("v").isNotNull()).groupBy("firstname", "tag", "v").agg(
         F.count(F.lit(1)).alias("n")
     )
     per_name = distinct.groupBy("firstname").agg(

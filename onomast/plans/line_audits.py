@@ -23,6 +23,7 @@ from onomast.functions.lines import (
     with_job_fields,
 )
 from onomast.functions.tables import DECIMAL_PATTERN, NULL_MARKER, list_at, pieces, trim_low_chars, with_pieces
+from onomast.operators.tagged import explode_sides
 from onomast.sources.tables import name_lines
 
 
@@ -64,18 +65,13 @@ def dialect_diff_lines(lines: DataFrame) -> DataFrame:
     return flagged.where(F.col("origin_differs") | F.col("length_differs") | F.col("gender_differs"))
 
 
-def _side(job_applies: Column, job: Column, table: Column) -> Column:
-    """Array of (v, j, t) structs: job elements weigh (1, 0), table elements (0, 1)."""
-    job_elems = F.when(job_applies, F.coalesce(job, _empty())).otherwise(_empty())
-    j = F.transform(job_elems, lambda x: F.struct(x.alias("v"), F.lit(1).alias("j"), F.lit(0).alias("t")))
-    t = F.transform(F.coalesce(table, _empty()), lambda x: F.struct(x.alias("v"), F.lit(0).alias("j"), F.lit(1).alias("t")))
-    return F.concat(j, t)
-
-
 def _both_sides(lines: DataFrame, min_fields: int, job: Column, table: Column) -> DataFrame:
-    stacked = _split_once(lines).select(F.explode(_side(fields_count() >= min_fields, job, table)).alias("e"))
-    return stacked.groupBy(F.col("e.v").alias("v")).agg(
-        F.sum("e.j").cast("long").alias("job"), F.sum("e.t").cast("long").alias("table")
+    """Per value: line-rule tokens (lines with ``min_fields`` or more) and table-rule elements, one scan."""
+    job_side = F.when(fields_count() >= min_fields, job)
+    tagged = explode_sides(_split_once(lines), [], {"job": job_side, "table": table})
+    return tagged.groupBy(F.col("v")).agg(
+        F.count_if(F.col("tag") == "job").cast("long").alias("job"),
+        F.count_if(F.col("tag") == "table").cast("long").alias("table"),
     )
 
 
