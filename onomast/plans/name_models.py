@@ -73,28 +73,51 @@ def training_rows(labels: DataFrame, names: DataFrame) -> DataFrame:
     return keyed.groupBy("key", "label").agg(F.sum("weight").alias("weight"))
 
 
-def _fit_and_keep(spark: SparkSession, training: DataFrame, label: str) -> tuple[suffix_model.SuffixModel, str]:
-    path = fresh_path(spark, f"model-{label}")
+def _fit_and_keep(
+    spark: SparkSession, training: DataFrame, label: str, model_dir: str | None = None
+) -> tuple[suffix_model.SuffixModel, str]:
+    path = model_dir or fresh_path(spark, f"model-{label}")
     suffix_model.fit(training).save(path)
     return suffix_model.SuffixModel.load(spark, path), path
 
 
-def gender_scores(spark: SparkSession, clean: DataFrame) -> DataFrame:
-    names = keyed_names(spark, clean)
-    model, _ = _fit_and_keep(spark, training_rows(gender_labels(clean), names), "gender")
-    keys = names.select("key").distinct()
+def _gender_predictions(model: suffix_model.SuffixModel, keys: DataFrame) -> DataFrame:
     s1 = suffix_model.with_suffixes(keys).select("s1").distinct()
     candidates = s1.select("s1", F.explode(F.array(*[F.lit(g) for g in GENDER_LABELS])).alias("label"))
     scores = suffix_model.score_suffixes(model, keys, candidates)
     p = suffix_model.label_probability(scores, keys, "f")
     return p.select(
-        F.col("key").alias("firstname"),
+        "key",
         F.col("p").alias("p_female"),
         F.when(F.col("p") >= 0.5, F.lit("f")).otherwise(F.lit("m")).alias("predicted_gender"),
-        is_held_out("key").alias("held_out"),
     )
 
 
+def gender_scores(spark: SparkSession, clean: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """Fit on the non-held-out names, keep the model in ``model_dir``, score every distinct name."""
+    names = keyed_names(spark, clean)
+    model, _ = _fit_and_keep(spark, training_rows(gender_labels(clean), names), "gender", model_dir)
+    keys = names.select("key").distinct()
+    return _gender_predictions(model, keys).select(
+        F.col("key").alias("firstname"), "p_female", "predicted_gender", is_held_out("key").alias("held_out")
+    )
+
+
+def _new_name_keys(spark: SparkSession, names: DataFrame) -> DataFrame:
+    keyed = names.select("firstname", name_key("firstname").alias("key")).where(F.col("key").isNotNull())
+    path = fresh_path(spark, "new-name-keys")
+    keyed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def predict_gender(spark: SparkSession, model_dir: str, names: DataFrame) -> DataFrame:
+    """Score new names (a ``firstname`` column) with a kept gender model: firstname, p_female, predicted_gender."""
+    model = suffix_model.SuffixModel.load(spark, model_dir)
+    keyed = _new_name_keys(spark, names)
+    predictions = _gender_predictions(model, keyed.select("key").distinct())
+    return keyed.join(predictions, "key").select("firstname", "p_female", "predicted_gender")
+
+
 def _origin_label_sets(clean: DataFrame, names: DataFrame) -> DataFrame:
     """(key, labels, rows): distinct per-row origin label sets per key, with their row counts."""
     norm = F.array_sort(F.array_compact(F.array_distinct(F.transform("origin", normalize_token))))
@@ -138,18 +161,28 @@ def choose_smoothing(labels: DataFrame, names: DataFrame, label_sets: DataFrame)
     return best
 
 
-def origin_suggestions(spark: SparkSession, clean: DataFrame) -> DataFrame:
+def origin_suggestions(spark: SparkSession, clean: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """Choose the smoothing, fit on the non-held-out names, keep the model, suggest for every distinct name."""
     names = keyed_names(spark, clean)
     labels = origin_labels(clean)
     label_sets = _origin_label_sets(clean, names)
     smoothing = choose_smoothing(labels, names, label_sets)
-    model, path = _fit_and_keep(spark, training_rows(labels, names), "origin")
+    model, path = _fit_and_keep(spark, training_rows(labels, names), "origin", model_dir)
     spark.createDataFrame([(smoothing,)], "smoothing DOUBLE").write.parquet(f"{path}/settings")
     keys = names.select("key").distinct()
     best = _suggest(model, keys, smoothing)
     return best.select(F.col("key").alias("firstname"), F.col("labels").alias("origins"), is_held_out("key").alias("held_out"))
 
 
+def suggest_origins(spark: SparkSession, model_dir: str, names: DataFrame) -> DataFrame:
+    """Suggest origins for new names (a ``firstname`` column) with a kept origin model: firstname, origins."""
+    model = suffix_model.SuffixModel.load(spark, model_dir)
+    smoothing = spark.read.parquet(f"{model_dir}/settings").first().smoothing
+    keyed = _new_name_keys(spark, names)
+    best = _suggest(model, keyed.select("key").distinct(), smoothing)
+    return keyed.join(best, "key").select("firstname", F.col("labels").alias("origins"))
+
+
 def gender_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return gender_scores(spark, name_clean(spark, data_dir))
 

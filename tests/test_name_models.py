@@ -6,6 +6,7 @@ from onomast.functions.common import normalize_token
 from onomast.functions.unicode import name_key
 from onomast.plans import name_models
 from onomast.sources.tables import name_clean
+from onomast.sources.workspace import fresh_path
 from tests.support import data_dir
 
 
@@ -47,3 +48,18 @@ def test_origin_model_at_least_popularity_on_held_out(spark):
     hit = test.where(F.size(F.array_intersect("labels", "origins")) > 0).count() / n
     base = test.where(F.arrays_overlap("labels", F.array(*[F.lit(x) for x in top3]))).count() / n
     assert hit >= base, (hit, base)
+
+
+def test_kept_models_score_new_names(spark):
+    clean = name_clean(spark, data_dir("sf0.001"))
+    gender_dir, origin_dir = fresh_path(spark, "gm"), fresh_path(spark, "om")
+    name_models.gender_scores(spark, clean, gender_dir).count()
+    name_models.origin_suggestions(spark, clean, origin_dir).count()
+    # invented names, including spacing and case that the key normalizes away
+    new = spark.createDataFrame([("Marilane",), (" TORVIC ",), ("",)], "firstname string")
+    genders = {r.firstname: r for r in name_models.predict_gender(spark, gender_dir, new).collect()}
+    assert set(genders) == {"Marilane", " TORVIC "}
+    assert all(0.0 <= r.p_female <= 1.0 and r.predicted_gender in ("f", "m") for r in genders.values())
+    origins = {r.firstname: r.origins for r in name_models.suggest_origins(spark, origin_dir, new).collect()}
+    assert set(origins) == {"Marilane", " TORVIC "}
+    assert all(len(set(o)) == 3 for o in origins.values())
