@@ -1,6 +1,6 @@
 """Command-line entry point, for ``spark-submit onomast/cli.py <command> ...``.
 
-Line jobs over text files (one record per line), like the original jobs::
+Line jobs over text files (one record per line)::
 
     origin-count     INPUT OUTPUT [--quarantine DIR]
     origin-histogram INPUT OUTPUT [--quarantine DIR]
