@@ -38,11 +38,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         jumped = merged.join(parent, "label", "left").select(
             "v", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        jumped = _written(jumped, "component-labels")
         previous = labels.select("v", F.col("label").alias("old"))
-        changed = jumped.join(previous, "v").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        flagged = jumped.join(previous, "v").select("v", "label", (F.col("label") != F.col("old")).alias("changed"))
+        written = _written(flagged, "component-labels")
+        labels = written.select("v", "label")
+        if written.where("changed").isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
