@@ -17,12 +17,17 @@ CLEAN_TABLE_DDL = "firstname STRING, gender ARRAY<STRING>, origin ARRAY<STRING>,
 
 
 def create_clean_table(
-    spark: SparkSession, name: str, location: str | None = None, ddl: str = CLEAN_TABLE_DDL
+    spark: SparkSession, name: str, location: str | None = None, ddl: str = CLEAN_TABLE_DDL, if_absent: bool = True
 ) -> str:
-    """Create the clean table if it is absent; return its name."""
+    """Create the clean table (columnar, uncompressed); return its name.
+
+    With ``if_absent`` an existing table is kept (loads then append to it);
+    without it, creating a table that exists fails.
+    """
     location = location or fresh_path(spark, f"table-{name}")
+    guard = "IF NOT EXISTS " if if_absent else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING orc "
+        f"CREATE TABLE {guard}{name} ({ddl}) USING orc "
         f"OPTIONS (compression 'none') LOCATION '{location}'"
     )
     return name

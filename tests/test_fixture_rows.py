@@ -9,7 +9,8 @@ from pyspark.sql.utils import AnalysisException
 
 from onomast.plans import line_rules, table_rules
 from onomast.sources.text import read_key_value_text, write_key_value_text
-from onomast.sources.workspace import fresh_path
+from onomast.sources.clean_table import create_clean_table
+from onomast.sources.workspace import fresh_path, fresh_table_name
 
 BASIC = [
     "ada;f;english,german;1.5",
@@ -160,3 +161,12 @@ def test_key_value_text_round_trip(spark):
     write_key_value_text(shares, "gender", "p", out)
     back = {r.key: float32(float(r.value)) for r in read_key_value_text(spark, out).collect()}
     assert back == dict(pairs(shares))
+
+
+def test_strict_table_creation_refuses_an_existing_table(spark):
+    name = create_clean_table(spark, fresh_table_name("strict"))
+    assert create_clean_table(spark, name) == name
+    with pytest.raises(AnalysisException):
+        create_clean_table(spark, name, if_absent=False)
+    orc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first().data_type
+    assert orc == "orc"
