@@ -58,10 +58,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition ``df`` on ``key`` over the default parallelism when its scan has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (for example Spark Connect) read the scan as is.
+        return df
+    return df.repartition(cores, key) if splits < cores else df
 
 
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
