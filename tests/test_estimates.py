@@ -1,19 +1,23 @@
 """Estimates stay within their stated bounds of the exact answers."""
 
 import math
+import os
 
 import duckdb
+import pytest
 
 from onomast.plans import estimates
-from tests.support import data_dir
+from tests.support import data_dir, data_root
+
+FOLDERS = [data_dir("sf0.01")] + ([os.path.join(data_root(), "odd")] if os.path.isdir(os.path.join(data_root(), "odd")) else [])
 
 
 def _q(sql):
     return duckdb.sql(sql).fetchall()
 
 
-def test_distinct_counts_within_five_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
+def test_distinct_counts_within_five_percent(spark, folder):
     exact_origins = _q(f"SELECT count(DISTINCT o) FROM (SELECT unnest(origin) o FROM '{folder}/name_clean.parquet')")[0][0]
     exact_names = _q(f"SELECT count(DISTINCT firstname) FROM '{folder}/name_fields.parquet'")[0][0]
     got_origins = estimates.approx_distinct_origins_report(spark, folder).first()[0]
@@ -22,8 +26,8 @@ def test_distinct_counts_within_five_percent(spark):
     assert abs(got_names - exact_names) <= 0.05 * exact_names
 
 
-def test_distinct_names_per_origin_bounds(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
+def test_distinct_names_per_origin_bounds(spark, folder):
     exact = dict(
         _q(
             f"SELECT o, count(DISTINCT firstname) FROM (SELECT firstname, unnest(list_distinct(origin)) o "
@@ -36,8 +40,8 @@ def test_distinct_names_per_origin_bounds(spark):
         assert abs(got[k] - v) <= (1 if v < 20 else 0.05 * v), k
 
 
-def test_heavy_hitters_and_quantiles(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
+def test_heavy_hitters_and_quantiles(spark, folder):
     counts = dict(
         _q(f"SELECT o, count(*) FROM (SELECT unnest(origin) o FROM '{folder}/name_clean.parquet') WHERE o IS NOT NULL GROUP BY o")
     )
@@ -55,8 +59,8 @@ def test_heavy_hitters_and_quantiles(spark):
         assert below - 0.01 * len(sizes) <= q * len(sizes) <= at_most + 0.01 * len(sizes)
 
 
-def test_sampled_shares_within_tolerance_and_repeatable(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
+def test_sampled_shares_within_tolerance_and_repeatable(spark, folder):
     counts = dict(
         _q(f"SELECT g, count(*) FROM (SELECT unnest(gender) g FROM '{folder}/name_clean.parquet') WHERE g IS NOT NULL GROUP BY g")
     )
