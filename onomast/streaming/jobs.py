@@ -29,13 +29,18 @@ from onomast.functions.common import prefix_label
 from onomast.functions.lines import field_count
 from onomast.functions.tables import clean_rows, table_list
 from onomast.operators.counting import with_share
-from onomast.streaming.landing import BATCH_COLUMN, batch_writer
+from onomast.streaming.landing import BATCH_COLUMN, batch_writer, state_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
+# State partitions for aggregates keyed by small vocabularies (origins, genders, sizes),
+# and for (hour, origin) windows.
+VOCABULARY_STATE_PARTITIONS = 8
+WINDOW_STATE_PARTITIONS = 32
 
 
-def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
+def _start(writer, checkpoint_dir: str, trigger: dict | None, partitions: int | None = None, spark=None) -> StreamingQuery:
+    with state_partitions(spark, partitions):
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 # ---------------------------------------------------------------------------
@@ -125,13 +130,25 @@ def _origin_elements(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(table_list("value", 2)).alias("origin"))
 
 
-def start_origin_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_origin_counts(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
+) -> StreamingQuery:
     counts = _origin_elements(lines).groupBy("origin").agg(F.count("origin").alias("quantity_origin"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
 
 
-def start_gender_shares(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_gender_shares(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
+) -> StreamingQuery:
     genders = lines.select(F.explode(table_list("value", 1)).alias("gender"))
     counts = genders.groupBy("gender").agg(F.count("gender").alias("n"))
     publish = batch_writer(out_dir)
@@ -140,14 +157,20 @@ def start_gender_shares(lines: DataFrame, out_dir: str, checkpoint_dir: str, tri
         publish(with_share(batch, "gender", "n", "p"), batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
 
 
-def start_origin_histogram(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_origin_histogram(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
+) -> StreamingQuery:
     buckets = lines.select(prefix_label(F.array_size(table_list("value", 2))).alias("bucket"))
     counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("nb_name"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
 
 
 def _hourly(elements: DataFrame) -> DataFrame:
@@ -163,7 +186,11 @@ def _window_columns(df: DataFrame) -> DataFrame:
 
 
 def start_hourly_origin_counts(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = WINDOW_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Origin counts per UTC hour of event time; late lines update their hour whenever they land."""
     counts = _hourly(_origin_elements(lines, "written_at"))
@@ -173,11 +200,16 @@ def start_hourly_origin_counts(
         publish(_window_columns(batch), batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
 
 
 def start_hourly_origin_counts_watermarked(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "1 day", trigger: dict | None = None
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    lateness: str = "1 day",
+    trigger: dict | None = None,
+    partitions: int | None = WINDOW_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Origin counts per event-time hour, emitted once a window closes.
 
@@ -189,10 +221,16 @@ def start_hourly_origin_counts_watermarked(
     elements = _origin_elements(lines.withWatermark("written_at", lateness), "written_at")
     counts = _window_columns(_hourly(elements))
     writer = counts.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
 
 
-def start_first_seen_origins(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_first_seen_origins(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
+) -> StreamingQuery:
     """Per origin: the first line in arrival order whose list holds it, and lines holding it.
 
     Arrival order is (landed_at, source_file, line_no); the minimum of that
@@ -219,4 +257,4 @@ def start_first_seen_origins(lines: DataFrame, out_dir: str, checkpoint_dir: str
         )
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)

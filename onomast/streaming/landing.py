@@ -17,7 +17,8 @@ Two sink patterns are used:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,25 @@ def latest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     batches = read_batches(spark, path, fmt)
     last = batches.select(F.max(BATCH_COLUMN)).scalar()
     return batches.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its partition count when it first starts (later
+    restarts reuse the count kept in its checkpoint), from the session's
+    shuffle partitions. State keyed by vocabularies (origins, genders, sizes)
+    is small at any data size, so it needs far fewer partitions than a
+    cluster-wide default. The session setting is restored on exit.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
