@@ -147,10 +147,15 @@ def _hit_rate(label_sets: DataFrame, suggestions: DataFrame) -> float:
 
 
 def choose_smoothing(labels: DataFrame, names: DataFrame, label_sets: DataFrame) -> float | None:
-    """The smoothing with the best hit rate on validation keys (ties go to the stronger smoothing)."""
+    """The smoothing with the best hit rate on validation keys (ties go to the stronger smoothing).
+
+    The validation model is written once and read back, so the trials do not
+    recompute its count tables.
+    """
+    spark = labels.sparkSession
     train_keys = names.where(~is_held_out("key"))
     fit_part = training_rows(labels, train_keys.where(~is_validation("key")))
-    model = suffix_model.fit(fit_part)
+    model, _ = _fit_and_keep(spark, fit_part, "origin-validation")
     validation_keys = train_keys.where(is_validation("key")).select("key").distinct()
     validation_sets = label_sets.join(validation_keys, "key")
     best, best_rate = None, -1.0
