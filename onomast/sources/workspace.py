@@ -2,9 +2,10 @@
 
 The folder is the one the cluster names in ``spark.checkpoint.dir`` (or the
 checkpoint folder already set on the SparkContext), so every executor can
-reach it and a lost executor never takes written state with it. Only when a
-session has none at all (a bare local session) is a private folder created
-and registered as the checkpoint folder.
+reach it and a lost executor never takes written state with it. Only a local
+session without one gets a private folder, registered as its checkpoint
+folder; a cluster session without one is refused, since a folder on the
+driver's disk is not shared.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="onomast-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     if not spark.sparkContext.getCheckpointDir():
