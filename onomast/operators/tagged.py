@@ -3,8 +3,9 @@
 Aggregating per key over more than one array column (for example the genders
 and origins seen for a name, plus its row count) would otherwise need one
 aggregation per column and joins between them. Tagging each element with its
-source and exploding once lets a single hash aggregation compute all of them
-in one shuffle, with map-side partial sets bounded by the distinct values.
+source lets one aggregation pipeline compute all of them without joins. The
+tagging uses two generators (over the sources, then over each source's
+values), which stay inside whole-stage codegen, unlike per-element lambdas.
 """
 
 from __future__ import annotations
