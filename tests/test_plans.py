@@ -1,6 +1,8 @@
 """Plan shape: pruned scans, no Python in the core reports, partial aggregation before shuffles."""
 
-from onomast.plans import line_rules, table_rules
+from onomast.plans import line_rules, lookup, table_rules
+from onomast.sources.tables import name_lines
+from onomast.sources.workspace import fresh_path
 from tests.support import data_dir
 
 
@@ -31,7 +33,18 @@ def test_line_job_scans_only_the_value_column(spark):
 
 
 def test_name_lookup_runs_python_on_distinct_names_only(spark):
-    from onomast.plans import lookup
-
     df = lookup.name_lookup(spark, data_dir("sf0.01"))
     assert "EvalPython" not in _plan(df)
+
+
+def test_line_scans_are_spread_only_when_they_have_fewer_splits_than_cores(spark):
+    single = name_lines(spark, data_dir("sf0.01"))
+    assert "REPARTITION_BY_NUM" in _plan(single)
+    folder = fresh_path(spark, "many-files")
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{data_dir('sf0.01')}/name_lines.parquet").repartition(cores * 2).write.parquet(
+        f"{folder}/name_lines.parquet"
+    )
+    many = name_lines(spark, folder)
+    assert "REPARTITION_BY_NUM" not in _plan(many)
+    assert many.count() == single.count()
