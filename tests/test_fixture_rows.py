@@ -3,6 +3,9 @@
 All names and values below are invented for the tests.
 """
 
+import glob
+
+import pyarrow.orc as orc
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
@@ -170,3 +173,11 @@ def test_strict_table_creation_refuses_an_existing_table(spark):
         create_clean_table(spark, name, if_absent=False)
     orc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first().data_type
     assert orc == "orc"
+
+
+def test_clean_table_files_are_uncompressed_orc(spark):
+    table, _ = table_rules.load_lines(spark, lines_of(spark, EDGE))
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    files = glob.glob(location.removeprefix("file:") + "/*.orc")
+    assert files
+    assert {orc.ORCFile(f).compression for f in files} == {"UNCOMPRESSED"}
