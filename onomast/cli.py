@@ -15,6 +15,15 @@ The table script over text files::
 
 loads the lines into a columnar clean table and writes the three reports as
 Parquet under OUTPUT (or prints them).
+
+Continuous jobs over a landing folder of Parquet line files::
+
+    stream JOB LANDING OUTPUT CHECKPOINT [--every SECONDS] [--files-per-batch N]
+
+JOB is one of clean-load, first-delivery, quarantine, origin-count,
+gender-share, origin-histogram, hourly-origin-count, hourly-origin-count-closed
+or first-seen-origins. Without ``--every`` the job processes what has landed
+and stops; with it, it keeps running on that interval.
 """
 
 from __future__ import annotations
@@ -28,6 +37,26 @@ from pyspark.sql import functions as F
 from onomast.plans import line_rules
 from onomast.plans.script_sql import run_script
 from onomast.sources.text import scan_text_lines
+from onomast.streaming import jobs as stream_jobs
+from onomast.streaming.landing import landed_lines
+
+STREAMS = {
+    "clean-load": lambda lines, out, ckpt, trig: stream_jobs.start_clean_load(lines, out, ckpt, trig),
+    "first-delivery": lambda lines, out, ckpt, trig: stream_jobs.start_first_delivery_load(
+        lines, f"{out}/rows", f"{out}/files", ckpt, trig
+    ),
+    "quarantine": lambda lines, out, ckpt, trig: stream_jobs.start_line_quarantine(
+        lines, f"{out}/quarantine", f"{out}/passed", ckpt, trig
+    ),
+    "origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_origin_counts(lines, out, ckpt, trig),
+    "gender-share": lambda lines, out, ckpt, trig: stream_jobs.start_gender_shares(lines, out, ckpt, trig),
+    "origin-histogram": lambda lines, out, ckpt, trig: stream_jobs.start_origin_histogram(lines, out, ckpt, trig),
+    "hourly-origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts(lines, out, ckpt, trig),
+    "hourly-origin-count-closed": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts_watermarked(
+        lines, out, ckpt, trigger=trig
+    ),
+    "first-seen-origins": lambda lines, out, ckpt, trig: stream_jobs.start_first_seen_origins(lines, out, ckpt, trig),
+}
 
 JOBS = {
     "origin-count": (line_rules.run_origin_count, line_rules.run_origin_count_lenient),
@@ -49,10 +78,25 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--table", default="population_clean")
     p.add_argument("--location")
     p.add_argument("--output")
+    p = sub.add_parser("stream")
+    p.add_argument("job", choices=sorted(STREAMS))
+    p.add_argument("landing")
+    p.add_argument("output")
+    p.add_argument("checkpoint")
+    p.add_argument("--every", type=int, help="keep running, one batch every SECONDS")
+    p.add_argument("--files-per-batch", type=int)
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.command == "stream":
+        lines = landed_lines(spark, args.landing, max_files_per_trigger=args.files_per_batch)
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
+        query = STREAMS[args.job](lines, args.output, args.checkpoint, trigger)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        return
     lines = scan_text_lines(spark, args.input)
     if args.command in JOBS:
         strict, lenient = JOBS[args.command]

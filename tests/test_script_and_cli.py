@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from onomast import cli
@@ -62,3 +63,20 @@ def test_sql_script_equals_dataframe_reports(spark):
     assert diff(spark_rows(result.origin_count), spark_rows(table_rules.origin_counts(clean))) == ""
     assert diff(spark_rows(result.origin_histogram), spark_rows(table_rules.origin_size_histogram(clean))) == ""
     assert diff(spark_rows(result.gender_share), spark_rows(table_rules.gender_shares(clean))) == ""
+
+
+def test_cli_stream_clean_load_resumes(spark, tmp_path):
+    table = pq.read_table(f"{data_dir('sf0.001')}/name_lines.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), landing / "part-a.parquet")
+    out, ckpt = fresh_path(spark, "cli-stream"), fresh_path(spark, "cli-stream-ckpt")
+    args = ["stream", "clean-load", str(landing), out, ckpt, "--files-per-batch", "1"]
+    cli.run(spark, cli.parse(args))
+    assert spark.read.orc(out).count() == half
+    pq.write_table(table.slice(half), landing / "part-b.parquet")
+    cli.run(spark, cli.parse(args))
+    loaded = spark.read.orc(out)
+    assert loaded.count() == table.num_rows
+    assert loaded.select("line_id").distinct().count() == table.num_rows
