@@ -51,7 +51,9 @@ STREAMS = {
     "origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_origin_counts(lines, out, ckpt, trig),
     "gender-share": lambda lines, out, ckpt, trig: stream_jobs.start_gender_shares(lines, out, ckpt, trig),
     "origin-histogram": lambda lines, out, ckpt, trig: stream_jobs.start_origin_histogram(lines, out, ckpt, trig),
-    "hourly-origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts(lines, out, ckpt, trig),
+    "hourly-origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts(
+        lines, out, ckpt, trig
+    ),
     "hourly-origin-count-closed": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts_watermarked(
         lines, out, ckpt, trigger=trig
     ),

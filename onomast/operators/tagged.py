@@ -26,7 +26,9 @@ def explode_sides(df: DataFrame, keep: list[str], sides: dict[str, Column]) -> D
     null array contributes nothing.
     """
     empty = F.array().cast("array<string>")
-    stacked = F.array(*[F.struct(F.lit(tag).alias("tag"), F.coalesce(arr, empty).alias("vals")) for tag, arr in sides.items()])
+    stacked = F.array(
+        *[F.struct(F.lit(tag).alias("tag"), F.coalesce(arr, empty).alias("vals")) for tag, arr in sides.items()]
+    )
     per_side = df.select(*keep, F.explode(stacked).alias("_side"))
     return per_side.select(*keep, F.col("_side.tag").alias("tag"), F.explode("_side.vals").alias("v"))
 

@@ -75,7 +75,8 @@ def ambiguous_gender_names(clean: DataFrame) -> DataFrame:
     """Names recorded with two or more distinct normalized genders, with their row counts."""
     named = clean.where(F.col("firstname").isNotNull())
     tagged = explode_tagged(named, ["firstname"], {"g": "gender"})
-    normalized = tagged.select("firstname", "tag", F.when(is_row(), F.col("v")).otherwise(normalize_token("v")).alias("v"))
+    value = F.when(is_row(), F.col("v")).otherwise(normalize_token("v"))
+    normalized = tagged.select("firstname", "tag", value.alias("v"))
     distinct = normalized.where(is_row() | F.col("v").isNotNull()).groupBy("firstname", "tag", "v").agg(
         F.count(F.lit(1)).alias("n")
     )

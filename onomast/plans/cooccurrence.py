@@ -67,7 +67,9 @@ def origin_components(clean: DataFrame) -> DataFrame:
     """
     sets = clean.select(distinct_sorted_origins("origin").alias("s")).where(F.size("s") >= 1).distinct()
     nodes = sets.select(F.explode("s").alias("v")).distinct()
-    edges = sets.where(F.size("s") >= 2).select(F.col("s")[0].alias("a"), F.explode(F.slice("s", 2, F.size("s"))).alias("b"))
+    edges = sets.where(F.size("s") >= 2).select(
+        F.col("s")[0].alias("a"), F.explode(F.slice("s", 2, F.size("s"))).alias("b")
+    )
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("v").alias("origin"), "component", "size")

@@ -46,7 +46,8 @@ def heavy_origins(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     counts = element_counts(clean, "origin", "origin", "n").where(F.col("origin").isNotNull())
     total = counts.select(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= total * F.lit(min_share)).select("origin", F.col("n").cast("double").alias("est_count"))
+    heavy = counts.where(F.col("n") >= total * F.lit(min_share))
+    return heavy.select("origin", F.col("n").cast("double").alias("est_count"))
 
 
 def approx_origin_length_quantiles(clean: DataFrame) -> DataFrame:

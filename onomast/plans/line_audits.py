@@ -175,7 +175,10 @@ def line_quality_report(lines: DataFrame) -> DataFrame:
         "duplicate_value": F.col("c") >= 2,
     }
     sums = per_value.agg(
-        *[F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("long").alias(name) for name, cond in checks.items()]
+        *[
+            F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("long").alias(name)
+            for name, cond in checks.items()
+        ]
     )
     stack = ", ".join(f"'{name}', `{name}`" for name in QUALITY_CHECKS)
     return sums.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, lines)")

@@ -56,7 +56,8 @@ def keyed_names(spark: SparkSession, clean: DataFrame) -> DataFrame:
 def gender_labels(clean: DataFrame) -> DataFrame:
     """(firstname, label, weight): rows with exactly one gender that normalizes to f or m."""
     label = normalize_token(F.col("gender")[0])
-    rows = clean.where(F.col("firstname").isNotNull() & (F.size("gender") == 1)).select("firstname", label.alias("label"))
+    single = clean.where(F.col("firstname").isNotNull() & (F.size("gender") == 1))
+    rows = single.select("firstname", label.alias("label"))
     rows = rows.where(F.col("label").isin(*GENDER_LABELS))
     return rows.groupBy("firstname", "label").agg(F.count(F.lit(1)).alias("weight"))
 
@@ -176,7 +177,9 @@ def origin_suggestions(spark: SparkSession, clean: DataFrame, model_dir: str | N
     spark.createDataFrame([(smoothing,)], "smoothing DOUBLE").write.parquet(f"{path}/settings")
     keys = names.select("key").distinct()
     best = _suggest(model, keys, smoothing)
-    return best.select(F.col("key").alias("firstname"), F.col("labels").alias("origins"), is_held_out("key").alias("held_out"))
+    return best.select(
+        F.col("key").alias("firstname"), F.col("labels").alias("origins"), is_held_out("key").alias("held_out")
+    )
 
 
 def suggest_origins(spark: SparkSession, model_dir: str, names: DataFrame) -> DataFrame:

@@ -166,10 +166,14 @@ def script_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = load_lines(spark, name_lines(spark, data_dir))
     clean = scan_clean_table(spark, table)
     counts = origin_counts(clean).select(
-        F.lit("origin_count").alias("report"), F.col("origin").alias("key"), F.col("quantity_origin").cast("double").alias("value")
+        F.lit("origin_count").alias("report"),
+        F.col("origin").alias("key"),
+        F.col("quantity_origin").cast("double").alias("value"),
     )
     hist = origin_size_histogram(clean).select(
-        F.lit("origin_histogram").alias("report"), F.col("bucket").alias("key"), F.col("nb_name").cast("double").alias("value")
+        F.lit("origin_histogram").alias("report"),
+        F.col("bucket").alias("key"),
+        F.col("nb_name").cast("double").alias("value"),
     )
     shares = gender_shares(clean).select(
         F.lit("gender_share").alias("report"), F.col("gender").alias("key"), F.col("p").alias("value")

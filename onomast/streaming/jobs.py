@@ -38,7 +38,9 @@ VOCABULARY_STATE_PARTITIONS = 8
 WINDOW_STATE_PARTITIONS = 32
 
 
-def _start(writer, checkpoint_dir: str, trigger: dict | None, partitions: int | None = None, spark=None) -> StreamingQuery:
+def _start(
+    writer, checkpoint_dir: str, trigger: dict | None, partitions: int | None = None, spark=None
+) -> StreamingQuery:
     with state_partitions(spark, partitions):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -53,7 +55,9 @@ def clean_rows_with_id(lines: DataFrame) -> DataFrame:
     return clean_rows(lines, keep=("line_id",))
 
 
-def start_clean_load(lines: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_clean_load(
+    lines: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append clean rows to a columnar (uncompressed ORC) folder, exactly once."""
     writer = (
         clean_rows_with_id(lines)
