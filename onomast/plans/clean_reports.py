@@ -242,46 +242,57 @@ def version_profile(fields: DataFrame) -> DataFrame:
 
 
 def distinct_names_per_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct names carrying each origin in the clean table."""
     return distinct_names_per_origin(name_clean(spark, data_dir))
 
 
 def origin_name_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct names carrying each origin in the clean table."""
     return origin_name_index(name_clean(spark, data_dir))
 
 
 def name_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, genders, origins and highest version per first name of the clean table."""
     return name_profile(name_clean(spark, data_dir))
 
 
 def ambiguous_gender_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the clean table recorded with two or more normalized genders."""
     return ambiguous_gender_names(name_clean(spark, data_dir))
 
 
 def top_names_by_origin_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten names of the clean table with the most distinct origins."""
     return top_names_by_origin_count(name_clean(spark, data_dir))
 
 
 def top_origins_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent origin elements of the clean table."""
     return top_origins(name_clean(spark, data_dir))
 
 
 def normalized_origin_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin counts of the clean table, ignoring case and surrounding white space."""
     return normalized_origin_count(name_clean(spark, data_dir))
 
 
 def normalized_gender_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender percentages of the clean table, ignoring case and surrounding white space."""
     return normalized_gender_share(name_clean(spark, data_dir))
 
 
 def spelling_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and origin values of the clean table written in more than one way."""
     return spelling_variants(name_clean(spark, data_dir))
 
 
 def rows_with_origin_report(spark: SparkSession, data_dir: str, origin: str = "latin") -> DataFrame:
+    """Clean-table rows whose origin list holds ``origin`` exactly."""
     return rows_with_origin(name_clean(spark, data_dir), origin)
 
 
 def duplicate_clean_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-table rows occurring more than once, with their number of copies."""
     return duplicate_clean_rows(name_clean(spark, data_dir))
 
 
@@ -293,14 +304,17 @@ def clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness counts of the clean table, as one row."""
     return clean_table_profile(name_clean(spark, data_dir))
 
 
 def name_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per first name of the typed feed and their share of all records."""
     return name_frequency(name_fields(spark, data_dir))
 
 
 def version_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and mean of the typed feed's version column."""
     return version_profile(name_fields(spark, data_dir))
 
 

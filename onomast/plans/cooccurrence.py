@@ -81,18 +81,22 @@ def origin_components(clean: DataFrame) -> DataFrame:
 
 
 def origin_pair_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows listing each pair of different origins together."""
     return origin_pair_counts(name_clean(spark, data_dir))
 
 
 def origin_gender_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and origin element pairs occurring in the same clean-table row."""
     return origin_gender_matrix(name_clean(spark, data_dir))
 
 
 def gender_share_by_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender's percentage of the gender-origin pairs within each origin."""
     return gender_share_by_origin(name_clean(spark, data_dir))
 
 
 def origin_components_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins grouped into clusters of values listed together."""
     return origin_components(name_clean(spark, data_dir))
 
 

@@ -104,30 +104,37 @@ def sampled_gender_share(clean: DataFrame, seed: int = 42, fraction: float = 0.1
 
 
 def approx_distinct_origins_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct origin values in the clean table."""
     return approx_distinct_origins(name_clean(spark, data_dir))
 
 
 def approx_distinct_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct first names in the typed feed."""
     return approx_distinct_names(name_fields(spark, data_dir))
 
 
 def approx_distinct_names_per_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct names per origin in the clean table."""
     return approx_distinct_names_per_origin(name_clean(spark, data_dir))
 
 
 def approx_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins holding at least 1% of all origin elements of the clean table, with counts."""
     return heavy_origins(name_clean(spark, data_dir))
 
 
 def approx_origin_length_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile origin list sizes."""
     return approx_origin_length_quantiles(name_clean(spark, data_dir))
 
 
 def origin_length_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quantiles of origin list sizes in the clean table."""
     return origin_length_quantiles(name_clean(spark, data_dir))
 
 
 def sampled_gender_share_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Gender percentages from a seeded 10% sample of clean-table rows."""
     return sampled_gender_share(name_clean(spark, data_dir), seed)
 
 

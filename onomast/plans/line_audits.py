@@ -190,30 +190,37 @@ def line_quality_report(lines: DataFrame) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both readings of every raw line side by side."""
     return parsed_lines(name_lines(spark, data_dir))
 
 
 def dialect_diff_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that the two reading rules read differently."""
     return dialect_diff_lines(name_lines(spark, data_dir))
 
 
 def dialect_compare_origin_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-rule and table-rule origin counts side by side."""
     return dialect_compare_origin_counts(name_lines(spark, data_dir))
 
 
 def dialect_compare_gender_shares_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-rule and table-rule gender percentages side by side."""
     return dialect_compare_gender_shares(name_lines(spark, data_dir))
 
 
 def dialect_compare_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-rule and table-rule origin-length histograms side by side."""
     return dialect_compare_histogram(name_lines(spark, data_dir))
 
 
 def token_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and origin token totals under both rules, as one row."""
     return token_totals(name_lines(spark, data_dir))
 
 
 def line_quality_report_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines failing each of nine format checks."""
     return line_quality_report(name_lines(spark, data_dir))
 
 

@@ -35,10 +35,12 @@ def rows_for_name(clean: DataFrame, name: str) -> DataFrame:
 
 
 def name_lookup(spark: SparkSession, data_dir: str, name: str = "Solvane") -> DataFrame:
+    """Clean-table rows for one first name, ignoring case, spacing and Unicode form."""
     return rows_for_name(name_clean(spark, data_dir), name)
 
 
 def rows_with_origin_lookup(spark: SparkSession, data_dir: str, origin: str = "latin") -> DataFrame:
+    """Clean-table rows whose origin list holds ``origin`` exactly."""
     return rows_with_origin(name_clean(spark, data_dir), origin)
 
 

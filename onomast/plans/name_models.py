@@ -192,8 +192,10 @@ def suggest_origins(spark: SparkSession, model_dir: str, names: DataFrame) -> Da
 
 
 def gender_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the gender model on non-held-out names and score every distinct name."""
     return gender_scores(spark, name_clean(spark, data_dir))
 
 
 def origin_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the origin model on non-held-out names and suggest three origins per name."""
     return origin_suggestions(spark, name_clean(spark, data_dir))

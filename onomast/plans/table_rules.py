@@ -118,26 +118,32 @@ def fields_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin element counts of the clean table, as written."""
     return origin_counts(name_clean(spark, data_dir))
 
 
 def table_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-table rows per origin list size, with a null bucket for missing lists."""
     return origin_size_histogram(name_clean(spark, data_dir))
 
 
 def table_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender element's percentage of all gender elements of the clean table."""
     return gender_shares(name_clean(spark, data_dir))
 
 
 def table_gender_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender element counts of the clean table, as written."""
     return gender_counts(name_clean(spark, data_dir))
 
 
 def table_gender_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-table rows per gender list size, with a null bucket for missing lists."""
     return gender_size_histogram(name_clean(spark, data_dir))
 
 
 def table_origin_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin element's percentage of all origin elements of the clean table."""
     return origin_shares(name_clean(spark, data_dir))
 
 
@@ -148,11 +154,13 @@ def script_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def script_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table rules end to end: load the lines, then rows per origin list size."""
     table, _ = load_lines(spark, name_lines(spark, data_dir))
     return origin_size_histogram(scan_clean_table(spark, table))
 
 
 def script_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table rules end to end: load the lines, then gender percentages."""
     table, _ = load_lines(spark, name_lines(spark, data_dir))
     return gender_shares(scan_clean_table(spark, table))
 

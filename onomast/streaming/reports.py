@@ -23,12 +23,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed line into a columnar clean folder, exactly once; return the loaded rows."""
     sink, ckpt = fresh_path(spark, "stream-clean"), fresh_path(spark, "ckpt-stream-clean")
     run_available(jobs.start_clean_load(_lines(spark, data_dir), sink, ckpt))
     return spark.read.orc(sink)
 
 
 def stream_clean_load_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each source file's first delivery only; return the loaded rows."""
     sink, files = fresh_path(spark, "stream-first-delivery"), fresh_path(spark, "stream-loaded-files")
     ckpt = fresh_path(spark, "ckpt-stream-first-delivery")
     run_available(jobs.start_first_delivery_load(_lines(spark, data_dir), sink, files, ckpt))
@@ -36,6 +38,7 @@ def stream_clean_load_first_delivery(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route short lines to a quarantine folder; return the quarantined lines."""
     quarantine, passed = fresh_path(spark, "stream-quarantine"), fresh_path(spark, "stream-passed")
     ckpt = fresh_path(spark, "ckpt-stream-quarantine")
     run_available(jobs.start_line_quarantine(_lines(spark, data_dir), quarantine, passed, ckpt))
@@ -49,26 +52,32 @@ def _published(spark: SparkSession, data_dir: str, start, label: str) -> DataFra
 
 
 def stream_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running table-rule origin counts; return the counts after the last batch."""
     return _published(spark, data_dir, jobs.start_origin_counts, "origin-count")
 
 
 def stream_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running table-rule gender percentages; return the shares after the last batch."""
     return _published(spark, data_dir, jobs.start_gender_shares, "gender-share")
 
 
 def stream_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running origin list-size histogram; return it after the last batch."""
     return _published(spark, data_dir, jobs.start_origin_histogram, "origin-histogram")
 
 
 def stream_origin_count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin counts per event-time hour, late lines included; return the final counts."""
     return _published(spark, data_dir, jobs.start_hourly_origin_counts, "hourly-origin-count")
 
 
 def stream_first_seen_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First line carrying each origin and lines carrying it; return the final table."""
     return _published(spark, data_dir, jobs.start_first_seen_origins, "first-seen-origins")
 
 
 def stream_origin_count_watermark(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Origin counts per event-time hour, closed after ``lateness``; return closed windows."""
     out, ckpt = fresh_path(spark, "stream-hourly-closed"), fresh_path(spark, "ckpt-stream-hourly-closed")
     run_available(jobs.start_hourly_origin_counts_watermarked(_lines(spark, data_dir), out, ckpt, lateness))
     return spark.read.parquet(out)
