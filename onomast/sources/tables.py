@@ -6,11 +6,7 @@
 * ``name_clean``  — clean records with array columns from earlier loads.
 
 Reads are lazy Parquet scans, so Catalyst prunes columns and pushes filters
-into the scan. Raw lines need regex and split work per line, so a line scan
-that yields fewer tasks than the cluster has cores (a few large unsplittable
-row groups) is spread over the cores by a hash of its unique line id (deterministic on
-retry without a sort); a large table already has far more splits than cores
-and is read as is, without a shuffle.
+into the scan.
 """
 
 from __future__ import annotations
@@ -56,19 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` over the default parallelism when its scan has fewer partitions."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (for example Spark Connect) read the scan as is.
-        return df
-    return df.repartition(cores, key) if splits < cores else df
-
-
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "name_lines"), "line_id")
+    return read_table(spark, data_dir, "name_lines")
 
 
 def name_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan shape: pruned scans, no Python in the core reports, partial aggregation before shuffles."""
 
+import re
+
 from onomast.plans import line_rules, lookup, table_rules
 from onomast.sources.tables import name_lines
 from onomast.sources.workspace import fresh_path
@@ -37,14 +39,13 @@ def test_name_lookup_runs_python_on_distinct_names_only(spark):
     assert "EvalPython" not in _plan(df)
 
 
-def test_line_scans_are_spread_only_when_they_have_fewer_splits_than_cores(spark):
-    single = name_lines(spark, data_dir("sf0.01"))
-    assert "REPARTITION_BY_NUM" in _plan(single)
+def test_lines_are_not_moved_before_the_first_aggregation(spark):
     folder = fresh_path(spark, "many-files")
-    cores = spark.sparkContext.defaultParallelism
-    spark.read.parquet(f"{data_dir('sf0.01')}/name_lines.parquet").repartition(cores * 2).write.parquet(
-        f"{folder}/name_lines.parquet"
-    )
-    many = name_lines(spark, folder)
-    assert "REPARTITION_BY_NUM" not in _plan(many)
-    assert many.count() == single.count()
+    spark.read.parquet(f"{data_dir('sf0.01')}/name_lines.parquet").repartition(20).write.parquet(f"{folder}/name_lines.parquet")
+    shapes = []
+    for path in (data_dir("sf0.01"), folder):
+        plan = _plan(line_rules.count_origins(name_lines(spark, path), strict=False, ordered=False))
+        assert plan.count("Exchange") == 1
+        assert "partial_count" in plan[plan.index("Exchange") :]
+        shapes.append(re.findall(r"^\W*(?:\(\d+\) )?(\w+)", plan, re.M))
+    assert shapes[0] == shapes[1]
