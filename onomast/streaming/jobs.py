@@ -13,36 +13,28 @@ stop); pass ``{"processingTime": "1 minute"}`` to keep running.
   after a lateness allowance (watermark) with later lines dropped;
 * first-seen origins  — first line carrying each origin, and lines carrying it.
 
-Aggregation state lives in Spark's state store under the checkpoint; its size
-is bounded by the number of distinct keys (origins, genders, sizes, hours),
-not by the number of lines.
+Running results are partial aggregates per batch that readers combine (see
+:mod:`totals`), so each batch costs what it brings. Only the hourly counts that
+close their windows keep state, in Spark's state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from onomast.functions.common import prefix_label
 from onomast.functions.lines import field_count
 from onomast.functions.tables import clean_rows, table_list
-from onomast.operators.counting import with_share
-from onomast.streaming.landing import BATCH_COLUMN, batch_writer, state_partitions
+from onomast.streaming.landing import BATCH_COLUMN
+from onomast.streaming.totals import RunningTotals, read_if_written
 
 AVAILABLE_NOW = {"availableNow": True}
-# State partitions for aggregates keyed by small vocabularies (origins, genders, sizes),
-# and for (hour, origin) windows.
-VOCABULARY_STATE_PARTITIONS = 8
-WINDOW_STATE_PARTITIONS = 32
 
 
-def _start(
-    writer, checkpoint_dir: str, trigger: dict | None, partitions: int | None = None, spark=None
-) -> StreamingQuery:
-    with state_partitions(spark, partitions):
-        return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
+def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 # ---------------------------------------------------------------------------
@@ -69,64 +61,50 @@ def start_clean_load(
     return _start(writer, checkpoint_dir, trigger)
 
 
-def _earlier_files(spark: SparkSession, files_dir: str, batch_id: int) -> DataFrame:
-    schema = "source_file STRING, first_landed_at TIMESTAMP"
-    try:
-        known = spark.read.parquet(files_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return known.where(F.col(BATCH_COLUMN) < batch_id).select("source_file", "first_landed_at")
-
-
 def start_first_delivery_load(
     lines: DataFrame, sink_dir: str, files_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load clean rows of each source file's earliest delivery; skip later deliveries.
 
-    The loaded files and their first landing time are remembered in
-    ``files_dir`` (one folder per batch). A batch decides, per source file,
-    the first landing among earlier batches and itself, keeps only lines of
-    that landing, and writes its rows and newly seen files under its batch
-    id, so a replayed batch rewrites exactly its own output.
+    The first landing time of every source file is kept in ``files_dir``, one
+    folder per batch. A batch first adds the files that no earlier batch knows
+    and then loads the lines of first landings. Both go under its batch id, so
+    a replayed batch rewrites exactly its own output.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        firsts = batch.groupBy("source_file").agg(F.min("landed_at").alias("batch_first"))
-        known = _earlier_files(spark, files_dir, batch_id)
-        decided = firsts.join(known, "source_file", "left").select(
-            "source_file",
-            F.coalesce("first_landed_at", "batch_first").alias("first_landed_at"),
-            F.col("first_landed_at").isNull().alias("is_new"),
-        )
-        kept = batch.join(decided, "source_file").where(F.col("landed_at") == F.col("first_landed_at"))
+        new = batch.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
+        known = read_if_written(spark, files_dir)
+        if known:
+            new = new.join(known.where(F.col(BATCH_COLUMN) < batch_id), "source_file", "left_anti")
+        new.write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
+        known = spark.read.parquet(files_dir).where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
+        kept = batch.join(known, "source_file").where(F.col("landed_at") == F.col("first_landed_at"))
         rows = clean_rows(kept, keep=("line_id", "source_file", "line_no"))
         rows.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
-        decided.where("is_new").drop("is_new").write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def start_line_quarantine(
-    lines: DataFrame, quarantine_dir: str, passed_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Route lines with fewer than 3 line-rule fields to a quarantine; pass the rest on unchanged."""
+    """Part lines with fewer than 3 line-rule fields from the rest, in one write per batch.
+
+    The column ``route`` says ``quarantined`` or ``passed``, and is a folder of its own in every batch.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_fields", field_count("value")).persist()
-        short = batch.where(F.col("_fields") < 3).select("line_id", "source_file", "line_no", "landed_at", "value")
-        short.write.mode("overwrite").parquet(f"{quarantine_dir}/{BATCH_COLUMN}={batch_id}")
-        passed = batch.where(F.col("_fields") >= 3).drop("_fields")
-        passed.write.mode("overwrite").parquet(f"{passed_dir}/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
+        route = F.when(field_count("value") < 3, "quarantined").otherwise("passed")
+        routed = batch.withColumn("route", route)
+        routed.write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 # ---------------------------------------------------------------------------
-# Running aggregates (complete state published after every batch)
+# Running aggregates
 # ---------------------------------------------------------------------------
 
 
@@ -134,77 +112,53 @@ def _origin_elements(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(table_list("value", 2)).alias("origin"))
 
 
-def start_origin_counts(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
-) -> StreamingQuery:
-    counts = _origin_elements(lines).groupBy("origin").agg(F.count("origin").alias("quantity_origin"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
+def _origin_counts(lines: DataFrame) -> DataFrame:
+    return _origin_elements(lines).groupBy("origin").agg(F.count("origin").alias("quantity_origin"))
 
 
-def start_gender_shares(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
-) -> StreamingQuery:
-    genders = lines.select(F.explode(table_list("value", 1)).alias("gender"))
-    counts = genders.groupBy("gender").agg(F.count("gender").alias("n"))
-    publish = batch_writer(out_dir)
+def _gender_counts(lines: DataFrame) -> DataFrame:
+    return lines.select(F.explode(table_list("value", 1)).alias("gender")).groupBy("gender").agg(F.count("gender").alias("n"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        publish(with_share(batch, "gender", "n", "p"), batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
+def _size_counts(lines: DataFrame) -> DataFrame:
+    bucket = prefix_label(F.array_size(table_list("value", 2))).alias("bucket")
+    return lines.select(bucket).groupBy("bucket").agg(F.count(F.lit(1)).alias("nb_name"))
 
 
-def start_origin_histogram(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
-) -> StreamingQuery:
-    buckets = lines.select(prefix_label(F.array_size(table_list("value", 2))).alias("bucket"))
-    counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("nb_name"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
+def _hourly_counts(lines: DataFrame) -> DataFrame:
+    hours = _origin_elements(lines, "written_at").groupBy(F.window("written_at", "1 hour").alias("w"), "origin")
+    return hours.agg(F.count("origin").alias("quantity_origin")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "origin", "quantity_origin"
+    )
 
 
-def _hourly(elements: DataFrame) -> DataFrame:
-    return elements.groupBy(F.window("written_at", "1 hour").alias("w"), "origin").agg(
-        F.count("origin").alias("quantity_origin")
+def _first_sightings(lines: DataFrame) -> DataFrame:
+    """Per origin the first line in order of arrival (landed_at, source_file, line_no), and the lines holding it."""
+    per_line = lines.select(
+        F.struct("landed_at", "source_file", "line_no", "line_id", "written_at").alias("arrival"),
+        F.explode(F.array_distinct(table_list("value", 2))).alias("origin"),
     )
+    return per_line.groupBy("origin").agg(F.min("arrival").alias("first"), F.count(F.lit(1)).alias("lines"))
 
 
-def _window_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "origin", "quantity_origin"
-    )
+def _sum(name: str):
+    return lambda: [F.sum(name).alias(name)]
 
 
-def start_hourly_origin_counts(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = WINDOW_STATE_PARTITIONS,
-) -> StreamingQuery:
-    """Origin counts per UTC hour of event time; late lines update their hour whenever they land."""
-    counts = _hourly(_origin_elements(lines, "written_at"))
-    publish = batch_writer(out_dir)
+ORIGIN_COUNTS = RunningTotals(("origin",), _origin_counts, _sum("quantity_origin"))
+GENDER_COUNTS = RunningTotals(("gender",), _gender_counts, _sum("n"))
+ORIGIN_HISTOGRAM = RunningTotals(("bucket",), _size_counts, _sum("nb_name"))
+HOURLY_ORIGIN_COUNTS = RunningTotals(("window_start", "window_end", "origin"), _hourly_counts, _sum("quantity_origin"))
+FIRST_SEEN_ORIGINS = RunningTotals(
+    ("origin",), _first_sightings, lambda: [F.min("first").alias("first"), F.sum("lines").alias("lines")]
+)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        publish(_window_columns(batch), batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
+def start_totals(
+    totals: RunningTotals, lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep running totals of the lines in ``out_dir``; ``totals.read`` gives them at any time."""
+    return _start(lines.writeStream.foreachBatch(totals.write_batch(out_dir)), checkpoint_dir, trigger)
 
 
 def start_hourly_origin_counts_watermarked(
@@ -213,7 +167,6 @@ def start_hourly_origin_counts_watermarked(
     checkpoint_dir: str,
     lateness: str = "1 day",
     trigger: dict | None = None,
-    partitions: int | None = WINDOW_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Origin counts per event-time hour, emitted once a window closes.
 
@@ -222,43 +175,6 @@ def start_hourly_origin_counts_watermarked(
     (older than the previous batch's watermark) are dropped. State is kept
     only for open windows. Closed windows go to a Parquet file sink, once.
     """
-    elements = _origin_elements(lines.withWatermark("written_at", lateness), "written_at")
-    counts = _window_columns(_hourly(elements))
+    counts = _hourly_counts(lines.withWatermark("written_at", lateness))
     writer = counts.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
-
-
-def start_first_seen_origins(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = VOCABULARY_STATE_PARTITIONS,
-) -> StreamingQuery:
-    """Per origin: the first line in arrival order whose list holds it, and lines holding it.
-
-    Arrival order is (landed_at, source_file, line_no); the minimum of that
-    struct is a mergeable aggregate, so the first sighting survives batches
-    of any size.
-    """
-    per_line = lines.select(
-        F.struct("landed_at", "source_file", "line_no", "line_id", "written_at").alias("arrival"),
-        F.explode(F.array_distinct(table_list("value", 2))).alias("origin"),
-    )
-    agg = per_line.groupBy("origin").agg(F.min("arrival").alias("first"), F.count(F.lit(1)).alias("lines"))
-    publish = batch_writer(out_dir)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        publish(
-            batch.select(
-                "origin",
-                F.col("first.line_id").alias("first_line_id"),
-                F.col("first.landed_at").alias("first_landed_at"),
-                F.col("first.written_at").alias("first_written_at"),
-                "lines",
-            ),
-            batch_id,
-        )
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger, partitions, lines.sparkSession)
+    return _start(writer, checkpoint_dir, trigger)

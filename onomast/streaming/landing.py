@@ -11,17 +11,13 @@ Two sink patterns are used:
   exactly-once through its own commit log;
 * ``foreachBatch`` sinks that write each micro-batch into a folder named by
   its batch id with overwrite, so a replayed batch replaces its own output
-  instead of duplicating it. Running results (counts, shares) publish the
-  complete state per batch; readers take the latest batch.
+  instead of duplicating it. Running results (counts, shares) are kept as one
+  partial aggregate per batch, see :mod:`totals`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from onomast.sources.tables import LINE_SCHEMA
@@ -47,44 +43,6 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each batch to ``path/batch_id=N`` (idempotent on replay)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COLUMN}={batch_id}")
-
-    return write
-
-
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All batch folders written by :func:`batch_writer`, with their ``batch_id``."""
-    return spark.read.format(fmt).load(path)
-
-
-def latest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The output of the most recent batch (for sinks that publish complete state)."""
-    batches = read_batches(spark, path, fmt)
-    last = batches.select(F.max(BATCH_COLUMN)).scalar()
-    return batches.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start streaming queries inside this block with ``partitions`` state partitions.
-
-    A stateful query fixes its partition count when it first starts (later
-    restarts reuse the count kept in its checkpoint), from the session's
-    shuffle partitions. State keyed by vocabularies (origins, genders, sizes)
-    is small at any data size, so it needs far fewer partitions than a
-    cluster-wide default. The session setting is restored on exit.
-    """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batch folders (``batch_id=N``) under ``path``, with their ``batch_id``."""
+    return spark.read.parquet(path)

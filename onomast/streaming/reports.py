@@ -9,17 +9,22 @@ checkpoints go to fresh folders under the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from onomast.functions import sql_rules as S
+from onomast.operators.counting import with_share
 from onomast.sources.workspace import fresh_path
 from onomast.streaming import jobs
-from onomast.streaming.landing import BATCH_COLUMN, landed_lines, latest_batch, read_batches, run_available
+from onomast.streaming.landing import BATCH_COLUMN, landed_lines, read_batches, run_available
+from onomast.streaming.totals import RunningTotals
 
-LINE_FILES = "name_lines.parquet"
+#: Files read at a time. It paces the work and leaves nothing out.
+FILES_PER_BATCH = 1000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_lines(spark, data_dir, LINE_FILES)
+    """The raw line table as a stream. As a path pattern, it can be one file or a folder of files."""
+    return landed_lines(spark, f"{data_dir.rstrip('/')}/name_lines.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,41 +44,43 @@ def stream_clean_load_first_delivery(spark: SparkSession, data_dir: str) -> Data
 
 def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route short lines to a quarantine folder; return the quarantined lines."""
-    quarantine, passed = fresh_path(spark, "stream-quarantine"), fresh_path(spark, "stream-passed")
-    ckpt = fresh_path(spark, "ckpt-stream-quarantine")
-    run_available(jobs.start_line_quarantine(_lines(spark, data_dir), quarantine, passed, ckpt))
-    return read_batches(spark, quarantine).drop(BATCH_COLUMN)
+    routed, ckpt = fresh_path(spark, "stream-routed"), fresh_path(spark, "ckpt-stream-routed")
+    run_available(jobs.start_line_quarantine(_lines(spark, data_dir), routed, ckpt))
+    columns = ("line_id", "source_file", "line_no", "landed_at", "value")
+    return read_batches(spark, routed).where("route = 'quarantined'").select(*columns)
 
 
-def _published(spark: SparkSession, data_dir: str, start, label: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: str, totals: RunningTotals, label: str) -> DataFrame:
     out, ckpt = fresh_path(spark, f"stream-{label}"), fresh_path(spark, f"ckpt-stream-{label}")
-    run_available(start(_lines(spark, data_dir), out, ckpt))
-    return latest_batch(spark, out)
+    run_available(jobs.start_totals(totals, _lines(spark, data_dir), out, ckpt))
+    return totals.read(spark, out)
 
 
 def stream_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running table-rule origin counts; return the counts after the last batch."""
-    return _published(spark, data_dir, jobs.start_origin_counts, "origin-count")
+    return _totals(spark, data_dir, jobs.ORIGIN_COUNTS, "origin-count")
 
 
 def stream_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running table-rule gender percentages; return the shares after the last batch."""
-    return _published(spark, data_dir, jobs.start_gender_shares, "gender-share")
+    """Running table-rule gender counts; return their percentages after the last batch."""
+    return with_share(_totals(spark, data_dir, jobs.GENDER_COUNTS, "gender-count"), "gender", "n", "p")
 
 
 def stream_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running origin list-size histogram; return it after the last batch."""
-    return _published(spark, data_dir, jobs.start_origin_histogram, "origin-histogram")
+    return _totals(spark, data_dir, jobs.ORIGIN_HISTOGRAM, "origin-histogram")
 
 
 def stream_origin_count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin counts per event-time hour, late lines included; return the final counts."""
-    return _published(spark, data_dir, jobs.start_hourly_origin_counts, "hourly-origin-count")
+    return _totals(spark, data_dir, jobs.HOURLY_ORIGIN_COUNTS, "hourly-origin-count")
 
 
 def stream_first_seen_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """First line carrying each origin and lines carrying it; return the final table."""
-    return _published(spark, data_dir, jobs.start_first_seen_origins, "first-seen-origins")
+    seen = _totals(spark, data_dir, jobs.FIRST_SEEN_ORIGINS, "first-seen-origins")
+    first = [F.col(f"first.{c}").alias(f"first_{c}") for c in ("line_id", "landed_at", "written_at")]
+    return seen.select("origin", *first, "lines")
 
 
 def stream_origin_count_watermark(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:

@@ -2,11 +2,14 @@
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from onomast.plans import table_rules
 from onomast.sources.workspace import fresh_path
-from onomast.streaming import jobs
-from onomast.streaming.landing import BATCH_COLUMN, landed_lines, latest_batch, read_batches, run_available
+from onomast.streaming import jobs, reports
+from onomast.streaming.landing import landed_lines, read_batches, run_available
+from onomast.streaming.totals import read_if_written
 from tests.support import data_dir, diff, duckdb_rows, spark_rows
 
 STREAM_FIRST_DELIVERY = """
@@ -15,56 +18,98 @@ SELECT line_id, source_file, line_no FROM
 """
 
 
-def _land(landing, table, deliveries):
-    for i, (source_file, landed_at) in enumerate(deliveries):
+def _land(landing, table, deliveries, first=0):
+    for i, (source_file, landed_at) in enumerate(deliveries, first):
         part = table.filter(pc.and_(pc.equal(table["source_file"], source_file), pc.equal(table["landed_at"], landed_at)))
         pq.write_table(part, f"{landing}/delivery-{i:04d}.parquet")
 
 
+TOTALS = {
+    "origin counts": (jobs.ORIGIN_COUNTS, table_rules.LINES_ORIGIN_COUNT_SQL),
+    "gender counts": (jobs.GENDER_COUNTS, None),
+    "origin histogram": (jobs.ORIGIN_HISTOGRAM, table_rules.LINES_ORIGIN_HISTOGRAM_SQL),
+    "hourly counts": (jobs.HOURLY_ORIGIN_COUNTS, reports.HOURLY_ORIGIN_COUNT_SQL),
+    "first seen": (jobs.FIRST_SEEN_ORIGINS, None),
+}
+
+
 def test_jobs_resume_without_losing_or_repeating_lines(spark, tmp_path):
     folder = data_dir("sf0.001")
     table = pq.read_table(f"{folder}/name_lines.parquet")
-    deliveries = sorted(
-        {(s, t) for s, t in zip(table["source_file"].to_pylist(), table["landed_at"].to_pylist(), strict=True)},
-        key=lambda d: (d[1], d[0]),
-    )
+    deliveries = sorted(set(zip(table["landed_at"].to_pylist(), table["source_file"].to_pylist(), strict=True)))
+    deliveries = [(source_file, landed_at) for landed_at, source_file in deliveries]
     landing = tmp_path / "landing"
     landing.mkdir()
     half = len(deliveries) // 2
-    outs = {k: fresh_path(spark, k) for k in ("clean", "first", "files", "counts", "quarantine", "passed")}
-    ckpts = {k: fresh_path(spark, "ckpt-" + k) for k in outs}
+    outs = {k: fresh_path(spark, k.replace(" ", "-")) for k in ("clean", "first", "files", "routed", "closed", *TOTALS)}
+    ckpts = {k: fresh_path(spark, "ckpt-" + k.replace(" ", "-")) for k in outs}
 
     def run_all():
-        lines = landed_lines(spark, str(landing), max_files_per_trigger=2)
+        lines = landed_lines(spark, str(landing), max_files_per_trigger=5)
         run_available(jobs.start_clean_load(lines, outs["clean"], ckpts["clean"]))
         run_available(jobs.start_first_delivery_load(lines, outs["first"], outs["files"], ckpts["first"]))
-        run_available(jobs.start_origin_counts(lines, outs["counts"], ckpts["counts"]))
-        run_available(jobs.start_line_quarantine(lines, outs["quarantine"], outs["passed"], ckpts["quarantine"]))
+        run_available(jobs.start_line_quarantine(lines, outs["routed"], ckpts["routed"]))
+        run_available(jobs.start_hourly_origin_counts_watermarked(lines, outs["closed"], ckpts["closed"], lateness="30 days"))
+        for name, (totals, _) in TOTALS.items():
+            run_available(jobs.start_totals(totals, lines, outs[name], ckpts[name]))
 
     _land(landing, table, deliveries[:half])
     run_all()
-    assert spark.read.orc(outs["clean"]).count() == sum(
-        1 for s, t in zip(table["source_file"].to_pylist(), table["landed_at"].to_pylist(), strict=True)
-        if (s, t) in set(deliveries[:half])
-    )
-    _land_rest = deliveries[half:]
-    for i, d in enumerate(_land_rest):
-        _land_one = [d]
-        part_dir = landing
-        part = table.filter(pc.and_(pc.equal(table["source_file"], d[0]), pc.equal(table["landed_at"], d[1])))
-        pq.write_table(part, f"{part_dir}/delivery-b{i:04d}.parquet")
+    landed = set(deliveries[:half])
+    pairs = list(zip(table["source_file"].to_pylist(), table["landed_at"].to_pylist(), strict=True))
+    assert spark.read.orc(outs["clean"]).count() == sum(p in landed for p in pairs)
+    _land(landing, table, deliveries[half:], half)
     run_all()
 
     clean = spark.read.orc(outs["clean"])
-    assert clean.count() == table.num_rows
-    assert clean.select("line_id").distinct().count() == table.num_rows
-    assert diff(spark_rows(clean), duckdb_rows(table_rules.CLEAN_ROWS_FROM_LINES_SQL.replace(
-        "SELECT ", "SELECT line_id, ", 1), folder)) == ""
+    assert diff(spark_rows(clean), duckdb_rows(reports.CLEAN_ROWS_WITH_ID_SQL, folder)) == ""
     first = read_batches(spark, outs["first"]).select("line_id", "source_file", "line_no")
     assert diff(spark_rows(first), duckdb_rows(STREAM_FIRST_DELIVERY, folder)) == ""
-    counts = latest_batch(spark, outs["counts"])
-    assert diff(spark_rows(counts), duckdb_rows(table_rules.LINES_ORIGIN_COUNT_SQL, folder)) == ""
-    quarantined = read_batches(spark, outs["quarantine"]).drop(BATCH_COLUMN)
-    passed = read_batches(spark, outs["passed"]).drop(BATCH_COLUMN)
-    assert quarantined.count() + passed.count() == table.num_rows
-    assert quarantined.join(passed, "line_id").count() == 0
+    routed = read_batches(spark, outs["routed"])
+    assert routed.count() == routed.select("line_id").distinct().count() == table.num_rows
+    columns = ("line_id", "source_file", "line_no", "landed_at", "value")
+    quarantined = routed.where("route = 'quarantined'").select(*columns)
+    assert diff(spark_rows(quarantined), duckdb_rows(reports.QUARANTINED_LINES_SQL, folder)) == ""
+    for name, (totals, sql) in TOTALS.items():
+        if sql:
+            assert diff(spark_rows(totals.read(spark, outs[name])), duckdb_rows(sql, folder)) == "", name
+    genders = reports.with_share(jobs.GENDER_COUNTS.read(spark, outs["gender counts"]), "gender", "n", "p")
+    assert diff(spark_rows(genders), duckdb_rows(table_rules.LINES_GENDER_SHARE_SQL, folder)) == ""
+    seen = jobs.FIRST_SEEN_ORIGINS.read(spark, outs["first seen"])
+    seen = seen.select("origin", "first.line_id", "first.landed_at", "first.written_at", "lines")
+    assert diff(spark_rows(seen), duckdb_rows(reports.FIRST_SEEN_ORIGINS_SQL, folder)) == ""
+    closed = spark.read.parquet(outs["closed"])
+    hourly = jobs.HOURLY_ORIGIN_COUNTS.read(spark, outs["hourly counts"])
+    assert closed.count() and closed.join(hourly, ["window_start", "window_end", "origin", "quantity_origin"]).count() == closed.count()
+
+
+def test_totals_are_the_same_after_merging_and_replaying_batches(spark):
+    out = fresh_path(spark, "merged-totals")
+    write = jobs.ORIGIN_COUNTS.write_batch(out, merge_every=2)
+    # lines made up for the test
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        write(spark.createDataFrame([(f"x;f;latin,o{batch_id};1",)], "value string"), batch_id)
+    assert read_if_written(spark, f"{out}/merged").select("last_batch").distinct().count() == 2
+    got = dict(spark_rows(jobs.ORIGIN_COUNTS.read(spark, out)))
+    assert got == {"latin": 6, **{f"o{i}": 1 for i in range(6)}}
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.stream_clean_load, reports.stream_clean_load_first_delivery, reports.stream_line_quarantine,
+        reports.stream_origin_count, reports.stream_gender_share, reports.stream_origin_histogram,
+        reports.stream_origin_count_by_window, reports.stream_origin_count_watermark, reports.stream_first_seen_origins,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_streams_read_a_table_of_one_file_or_many(spark, folder_table, report):
+    assert diff(spark_rows(report(spark, folder_table)), spark_rows(report(spark, data_dir("sf0.001")))) == ""
+
+
+@pytest.fixture(scope="module")
+def folder_table(spark):
+    folder = fresh_path(spark, "folder-table")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/name_lines.parquet")
+    lines.repartition(3, F.col("line_id")).write.parquet(f"{folder}/name_lines.parquet")
+    return folder
