@@ -128,14 +128,7 @@ def _origin_label_sets(clean: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _suggest(model: suffix_model.SuffixModel, keys: DataFrame, smoothing: float | None) -> DataFrame:
-    popular = [r.label for r in model.prior.orderBy(F.col("n").desc(), F.col("label")).limit(SUGGESTIONS).collect()]
-    s1 = suffix_model.with_suffixes(keys).select("s1").distinct()
-    candidates = model.levels[1].select(F.col("s").alias("s1"), "label")
-    if popular:
-        fallback = s1.select("s1", F.explode(F.array(*[F.lit(x) for x in popular])).alias("label"))
-        candidates = candidates.unionByName(fallback).distinct()
-    scores = suffix_model.score_suffixes(model, keys, candidates, smoothing)
-    return suffix_model.top_labels(scores, keys, SUGGESTIONS)
+    return suffix_model.top_labels(model, keys, SUGGESTIONS, smoothing)
 
 
 def _hit_rate(label_sets: DataFrame, suggestions: DataFrame) -> float:

@@ -1,11 +1,15 @@
 """Name models beat the popularity baseline on held-out names."""
 
+import itertools
+import random
+
 from pyspark.sql import functions as F
 
 from onomast.functions.common import normalize_token
 from onomast.functions.unicode import name_key
+from onomast.operators import suffix_model
 from onomast.plans import name_models
-from onomast.sources.tables import name_clean
+from onomast.sources.tables import CLEAN_SCHEMA, name_clean
 from onomast.sources.workspace import fresh_path
 from tests.support import data_dir
 
@@ -63,3 +67,32 @@ def test_kept_models_score_new_names(spark):
     origins = {r.firstname: r.origins for r in name_models.suggest_origins(spark, origin_dir, new).collect()}
     assert set(origins) == {"Marilane", " TORVIC "}
     assert all(len(set(o)) == 3 for o in origins.values())
+
+
+def test_gender_without_any_label_is_undecided(spark):
+    # rows made up for the test
+    clean = spark.createDataFrame([("ada", None, None, None), ("bo", ["?"], ["latin"], 1.0)], CLEAN_SCHEMA)
+    scored = name_models.gender_scores(spark, clean).collect()
+    assert {r.firstname: r.p_female for r in scored} == {"ada": 0.5, "bo": 0.5}
+
+
+def test_best_labels_are_those_of_scoring_every_label(spark):
+    """Counts and names made up for the test; the plain version scores all labels for every key."""
+    rng = random.Random(3)
+    rows = [("".join(rng.choices("abc", k=rng.randint(1, 5))), f"l{rng.randint(0, 9)}", rng.randint(1, 4)) for _ in range(80)]
+    keys = [("".join(k),) for n in (1, 2, 3, 4) for k in itertools.product("abcd", repeat=n)]
+    model = suffix_model.fit(spark.createDataFrame(rows, "key string, label string, weight int"))
+    got = suffix_model.top_labels(model, spark.createDataFrame(keys, "key string"), 3, 5.0).collect()
+
+    def score(key, label):
+        p = sum(w for _, x, w in rows if x == label) / sum(w for _, _, w in rows)
+        for k in (1, 2, 3):
+            same = [(x, w) for name, x, w in rows if name[-k:] == key[-k:]]
+            p = (sum(w for x, w in same if x == label) + 5 * p) / (sum(w for _, w in same) + 5)
+        return round(p, 9)
+
+    labels = {x for _, x, _ in rows}
+    assert len(got) == len(keys)
+    for r in got:
+        best = sorted((-score(r.key, x) for x in labels))[:3]
+        assert [-score(r.key, x) for x in r.labels] == best
