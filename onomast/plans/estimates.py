@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onomast.operators.counting import element_counts, element_shares
+from onomast.operators.counting import element_counts, with_share
 from onomast.plans.clean_reports import origin_carriers
 from onomast.sources.tables import name_clean, name_fields
 
 # Relative standard deviation of the distinct-count sketches (about 16 KB per group).
 DISTINCT_RSD = 0.01
+# Buckets (as a power of two) of the per-origin sketches, which start small and grow with their origin.
+SKETCH_BITS = 13
 # Accuracy parameter of the percentile summary: rank error about 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
@@ -33,7 +35,7 @@ def approx_distinct_names(fields: DataFrame) -> DataFrame:
 
 def approx_distinct_names_per_origin(clean: DataFrame) -> DataFrame:
     return origin_carriers(clean).groupBy("origin").agg(
-        F.approx_count_distinct("firstname", DISTINCT_RSD).cast("double").alias("names")
+        F.hll_sketch_estimate(F.hll_sketch_agg("firstname", F.lit(SKETCH_BITS))).cast("double").alias("names")
     )
 
 
@@ -92,10 +94,15 @@ def origin_length_quantiles(clean: DataFrame) -> DataFrame:
 
 
 def sampled_gender_share(clean: DataFrame, seed: int = 42, fraction: float = 0.1) -> DataFrame:
-    """Gender percentages over a Bernoulli sample of rows (each kept with ``fraction``)."""
-    sample = clean.select("gender").sample(withReplacement=False, fraction=fraction, seed=seed)
-    shares = element_shares(sample, "gender", "gender", "p")
-    return shares.where(F.col("gender").isNotNull())
+    """Gender percentages over a sample of the rows of a clean table's files, each kept with ``fraction``.
+
+    A row is chosen by a hash of the seed, its file's name and its place in the file, so the same seed gives the same
+    sample however the files are split.
+    """
+    chance = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    sample = clean.where(chance < round(fraction * 1_000_000))
+    counts = element_counts(sample, "gender", "gender", "n").where(F.col("gender").isNotNull())
+    return with_share(counts, "gender", "n")
 
 
 # ---------------------------------------------------------------------------

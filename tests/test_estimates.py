@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from onomast.plans import estimates
+from onomast.sources.workspace import fresh_path
 from tests.support import data_dir, data_root
 
 FOLDERS = [data_dir("sf0.01")] + ([os.path.join(data_root(), "odd")] if os.path.isdir(os.path.join(data_root(), "odd")) else [])
@@ -71,3 +72,16 @@ def test_sampled_shares_within_tolerance_and_repeatable(spark, folder):
     for g, p in first.items():
         s = counts[g] * 100 / n
         assert abs(p - s) <= 400 * math.sqrt((s / 100) * (1 - s / 100) / (0.1 * n)) + 0.5
+
+
+def test_a_seed_gives_the_same_sample_however_files_are_split(spark):
+    folder = fresh_path(spark, "split-files")
+    clean = spark.read.parquet(f"{data_dir('sf0.01')}/name_clean.parquet")
+    clean.repartition(3).write.option("parquet.block.size", 16384).parquet(f"{folder}/name_clean.parquet")
+    key, shares = "spark.sql.files.maxPartitionBytes", []
+    usual = spark.conf.get(key)
+    for size in ("8k", "128m"):
+        spark.conf.set(key, size)
+        shares.append({r.gender: r.p for r in estimates.sampled_gender_share_report(spark, folder).collect()})
+    spark.conf.set(key, usual)
+    assert shares[0] == shares[1] and shares[0]
