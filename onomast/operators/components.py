@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from onomast.sources.workspace import fresh_path
 
-MAX_ROUNDS = 64
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the minimum node of its component.
 
     ``nodes`` has a column ``v``; ``edges`` has columns ``a`` and ``b`` (either
@@ -30,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = _written(both.where(F.col("a") != F.col("b")).distinct(), "component-edges")
     labels = _written(nodes.select("v", F.col("v").alias("label")).distinct(), "component-labels")
-    for _ in range(max_rounds):
+    while True:
         neighbour_labels = labels.select(F.col("v").alias("b"), "label")
         from_neighbours = both.join(neighbour_labels, "b").select(F.col("a").alias("v"), "label")
         merged = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
@@ -43,10 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         written = _written(flagged, "component-labels")
         labels = written.select("v", "label")
         if written.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("v", F.col("label").alias("component"))
+            return labels.select("v", F.col("label").alias("component"))
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:

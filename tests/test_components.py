@@ -62,3 +62,9 @@ def test_pair_counts_match_brute_force(spark):
                 want[(a, b)] = want.get((a, b), 0) + 1
     got = {(r.origin_a, r.origin_b): r.rows for r in origin_pair_counts(clean).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [(f"n{i}", ["f"], [f"o{i:03d}", f"o{i + 1:03d}"], 1.0) for i in range(150)]
+    got = {r.origin: (r.component, r.size) for r in origin_components(spark.createDataFrame(chain, CLEAN_SCHEMA)).collect()}
+    assert got == {f"o{i:03d}": ("o000", 151) for i in range(151)}
