@@ -188,27 +188,27 @@ def _is_null(x):
     return x.isNull()
 
 
-def _count_elements(arr: str, predicate) -> F.Column:
-    return F.coalesce(F.size(F.filter(F.col(arr), predicate)), F.lit(0))
+def _count_elements(predicate) -> F.Column:
+    """Elements of both lists of a row that meet the predicate; a missing list has none."""
+    sizes = [F.coalesce(F.array_size(F.filter(F.col(c), predicate)), F.lit(0)) for c in ("gender", "origin")]
+    return sizes[0] + sizes[1]
 
 
 def clean_table_profile(clean: DataFrame) -> DataFrame:
-    """One row of completeness counts; distinct rows come from a scalar subquery."""
-    profile = clean.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("firstname").isNull()).alias("null_firstname"),
-        F.count_if(F.col("gender").isNull()).alias("null_gender"),
-        F.count_if(F.col("origin").isNull()).alias("null_origin"),
-        F.count_if(F.col("version").isNull()).alias("null_version"),
-        F.count_if(F.size("gender") == 0).alias("empty_gender_lists"),
-        F.count_if(F.size("origin") == 0).alias("empty_origin_lists"),
-        F.sum(_count_elements("gender", _is_empty) + _count_elements("origin", _is_empty)).alias("empty_elements"),
-        F.sum(_count_elements("gender", _is_null) + _count_elements("origin", _is_null)).alias("null_elements"),
+    """One row of completeness counts, from the distinct rows and how often each occurs."""
+    rows = clean.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    def total(amount: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(amount.cast("long") * F.col("copies")), F.lit(0)).cast("long").alias(name)
+
+    return rows.agg(
+        total(F.lit(1), "rows"),
+        *(total(F.col(c).isNull(), f"null_{c}") for c in CLEAN_COLUMNS),
+        *(total(F.coalesce(F.array_size(c) == 0, F.lit(False)), f"empty_{c}_lists") for c in ("gender", "origin")),
+        total(_count_elements(_is_empty), "empty_elements"),
+        total(_count_elements(_is_null), "null_elements"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
-    distinct_rows = dedup_clean_rows(clean).select(F.count(F.lit(1))).scalar()
-    cols = [F.col(c).cast("long").alias(c) for c in profile.columns]
-    cols = [F.coalesce(c, F.lit(0).cast("long")).alias(n) for c, n in zip(cols, profile.columns, strict=True)]
-    return profile.select(*cols, distinct_rows.alias("distinct_rows"))
 
 
 # ---------------------------------------------------------------------------

@@ -105,3 +105,12 @@ def test_matches_reference_sql(spark, name, folder):
     fn, sql = CASES[name]
     report = diff(spark_rows(fn(spark, folder)), duckdb_rows(sql, folder))
     assert report == "", report
+
+
+def test_clean_table_profile_is_the_same_without_ansi_mode(spark):
+    usual, rows = spark.conf.get("spark.sql.ansi.enabled"), []
+    for mode in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+        rows.append(spark_rows(clean_reports.clean_table_profile_report(spark, data_dir("sf0.01"))))
+    spark.conf.set("spark.sql.ansi.enabled", usual)
+    assert rows[0] == rows[1]
