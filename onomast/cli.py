@@ -21,8 +21,9 @@ Continuous jobs over a landing folder of Parquet line files::
     stream JOB LANDING OUTPUT CHECKPOINT [--every SECONDS] [--files-per-batch N]
 
 JOB is one of clean-load, first-delivery, quarantine, origin-count,
-gender-share, origin-histogram, hourly-origin-count, hourly-origin-count-closed
-or first-seen-origins. Without ``--every`` the job processes what has landed
+gender-count, origin-histogram, hourly-origin-count, hourly-origin-count-closed
+or first-seen-origins. Running counts are partial per batch; ``read`` of the
+matching totals in ``onomast.streaming.jobs`` adds them up. Without ``--every`` the job processes what has landed
 and stops; with it, it keeps running on that interval.
 """
 
@@ -30,12 +31,13 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from onomast.plans import line_rules
-from onomast.plans.script_sql import run_script
+from onomast.plans import line_rules, table_rules
+from onomast.sources.clean_table import scan_clean_table
 from onomast.sources.text import scan_text_lines
 from onomast.streaming import jobs as stream_jobs
 from onomast.streaming.landing import landed_lines
@@ -45,19 +47,15 @@ STREAMS = {
     "first-delivery": lambda lines, out, ckpt, trig: stream_jobs.start_first_delivery_load(
         lines, f"{out}/rows", f"{out}/files", ckpt, trig
     ),
-    "quarantine": lambda lines, out, ckpt, trig: stream_jobs.start_line_quarantine(
-        lines, f"{out}/quarantine", f"{out}/passed", ckpt, trig
-    ),
-    "origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_origin_counts(lines, out, ckpt, trig),
-    "gender-share": lambda lines, out, ckpt, trig: stream_jobs.start_gender_shares(lines, out, ckpt, trig),
-    "origin-histogram": lambda lines, out, ckpt, trig: stream_jobs.start_origin_histogram(lines, out, ckpt, trig),
-    "hourly-origin-count": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts(
-        lines, out, ckpt, trig
-    ),
+    "quarantine": lambda lines, out, ckpt, trig: stream_jobs.start_line_quarantine(lines, out, ckpt, trig),
+    "origin-count": partial(stream_jobs.start_totals, stream_jobs.ORIGIN_COUNTS),
+    "gender-count": partial(stream_jobs.start_totals, stream_jobs.GENDER_COUNTS),
+    "origin-histogram": partial(stream_jobs.start_totals, stream_jobs.ORIGIN_HISTOGRAM),
+    "hourly-origin-count": partial(stream_jobs.start_totals, stream_jobs.HOURLY_ORIGIN_COUNTS),
+    "first-seen-origins": partial(stream_jobs.start_totals, stream_jobs.FIRST_SEEN_ORIGINS),
     "hourly-origin-count-closed": lambda lines, out, ckpt, trig: stream_jobs.start_hourly_origin_counts_watermarked(
         lines, out, ckpt, trigger=trig
     ),
-    "first-seen-origins": lambda lines, out, ckpt, trig: stream_jobs.start_first_seen_origins(lines, out, ckpt, trig),
 }
 
 JOBS = {
@@ -77,7 +75,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
         p.add_argument("--quarantine")
     p = sub.add_parser("script")
     p.add_argument("input")
-    p.add_argument("--table", default="population_clean")
+    p.add_argument("--table", default="clean_names")
     p.add_argument("--location")
     p.add_argument("--output")
     p = sub.add_parser("stream")
@@ -108,11 +106,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         else:
             strict(lines, args.output)
         return
-    result = run_script(spark, lines, args.table, args.location)
+    clean = scan_clean_table(spark, table_rules.load_lines(spark, lines, args.table, args.location))
     reports = {
-        "origin_count": result.origin_count,
-        "origin_histogram": result.origin_histogram,
-        "gender_share": result.gender_share,
+        "origin_count": table_rules.origin_counts(clean),
+        "origin_histogram": table_rules.origin_size_histogram(clean),
+        "gender_share": table_rules.gender_shares(clean),
     }
     for name, df in reports.items():
         if args.output:

@@ -64,7 +64,7 @@ def origin_shares(clean: DataFrame) -> DataFrame:
 
 def clean_rows_from_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Declare the lines as a delimited table in place and clean it into list columns."""
-    view = fresh_table_name("population_raw")
+    view = fresh_table_name("raw_lines")
     register_delimited_lines(spark, lines.select("value"), view)
     return scan_clean_table(spark, view).select(*clean_columns("firstname", "gender", "origin", "version"))
 
@@ -74,24 +74,21 @@ def clean_rows_from_fields(fields: DataFrame) -> DataFrame:
     return fields.select(*clean_columns("firstname", "gender", "origin", "version"))
 
 
-def load_lines(spark: SparkSession, lines: DataFrame, table: str | None = None) -> tuple[str, DataFrame]:
-    """Append one clean row per line to ``table`` (created if absent).
+def load_lines(spark: SparkSession, lines: DataFrame, table: str | None = None, location: str | None = None) -> str:
+    """Append one clean row per line to ``table`` (created if absent) and return its name.
 
-    Returns the table name and the rows of this load. A second load of the
-    same lines appends again.
+    A second load of the same lines appends again.
     """
-    table = create_clean_table(spark, table or fresh_table_name("name_clean"))
-    rows = clean_rows_from_lines(spark, lines)
-    append_rows(rows, table)
-    return table, rows
+    table = create_clean_table(spark, table or fresh_table_name("name_clean"), location)
+    append_rows(clean_rows_from_lines(spark, lines), table)
+    return table
 
 
-def load_fields(spark: SparkSession, fields: DataFrame, table: str | None = None) -> tuple[str, DataFrame]:
-    """Append the cleaned typed feed to ``table`` (created if absent)."""
+def load_fields(spark: SparkSession, fields: DataFrame, table: str | None = None) -> str:
+    """Append the cleaned typed feed to ``table`` (created if absent) and return its name."""
     table = create_clean_table(spark, table or fresh_table_name("name_clean"))
-    rows = clean_rows_from_fields(fields)
-    append_rows(rows, table)
-    return table, rows
+    append_rows(clean_rows_from_fields(fields), table)
+    return table
 
 
 def append_lines_and_count_origins(spark: SparkSession, table: str, lines: DataFrame) -> DataFrame:
@@ -106,15 +103,13 @@ def append_lines_and_count_origins(spark: SparkSession, table: str, lines: DataF
 
 
 def table_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed lines into a new clean table; return the appended rows."""
-    _, rows = load_lines(spark, name_lines(spark, data_dir))
-    return rows
+    """Load the landed lines into a new clean table; return the rows it holds."""
+    return scan_clean_table(spark, load_lines(spark, name_lines(spark, data_dir)))
 
 
 def fields_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the typed feed and append it to a new clean table; return the appended rows."""
-    _, rows = load_fields(spark, name_fields(spark, data_dir))
-    return rows
+    """Clean the typed feed and append it to a new clean table; return the rows it holds."""
+    return scan_clean_table(spark, load_fields(spark, name_fields(spark, data_dir)))
 
 
 def table_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,19 +144,19 @@ def table_origin_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_origin_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rules end to end: load the lines into a clean table, count origins over it."""
-    table, _ = load_lines(spark, name_lines(spark, data_dir))
+    table = load_lines(spark, name_lines(spark, data_dir))
     return origin_counts(scan_clean_table(spark, table))
 
 
 def script_origin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rules end to end: load the lines, then rows per origin list size."""
-    table, _ = load_lines(spark, name_lines(spark, data_dir))
+    table = load_lines(spark, name_lines(spark, data_dir))
     return origin_size_histogram(scan_clean_table(spark, table))
 
 
 def script_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table rules end to end: load the lines, then gender percentages."""
-    table, _ = load_lines(spark, name_lines(spark, data_dir))
+    table = load_lines(spark, name_lines(spark, data_dir))
     return gender_shares(scan_clean_table(spark, table))
 
 
@@ -171,7 +166,7 @@ def script_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The three reports are returned stacked as (report, key, value) rows, with
     each value cast to double.
     """
-    table, _ = load_lines(spark, name_lines(spark, data_dir))
+    table = load_lines(spark, name_lines(spark, data_dir))
     clean = scan_clean_table(spark, table)
     counts = origin_counts(clean).select(
         F.lit("origin_count").alias("report"),

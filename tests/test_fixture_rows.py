@@ -78,8 +78,8 @@ def test_line_jobs_on_untidy_rows(spark):
 
 
 def test_table_rules_on_untidy_rows(spark):
-    table, rows = table_rules.load_lines(spark, lines_of(spark, EDGE))
-    assert pairs(rows)[:6] == [
+    lines = lines_of(spark, EDGE)
+    assert pairs(table_rules.clean_rows_from_lines(spark, lines))[:6] == [
         ("ada", ["f"], ["english", " german"], 1.5),
         ("bruno", ["m"], ["old norse"], 0.0),
         ("camille", ["m", " f"], ["french", ""], 2.0),
@@ -87,7 +87,7 @@ def test_table_rules_on_untidy_rows(spark):
         (None, None, ["greek"], None),
         ("eli", ["m", ""], ["", ""], None),
     ]
-    clean = spark.table(table)
+    clean = spark.table(table_rules.load_lines(spark, lines))
     assert as_set(table_rules.origin_counts(clean)) == as_set_rows(
         [("", 5), (" german", 1), ("a", 10), ("english", 1), ("french", 3), ("greek", 2), ("old norse", 1)]
     )
@@ -110,7 +110,7 @@ def test_short_records_fail_line_jobs_but_load_as_tables(spark):
     for run in (line_rules.run_origin_count, line_rules.run_origin_histogram, line_rules.run_gender_share):
         with pytest.raises(PySparkException):
             run(lines.select("value"), fresh_path(spark, "short"))
-    table, _ = table_rules.load_lines(spark, lines)
+    table = table_rules.load_lines(spark, lines)
     clean = spark.table(table)
     assert clean.count() == 5
     assert pairs(table_rules.origin_counts(clean)) == [("irish", 1)]
@@ -138,13 +138,13 @@ def test_text_output_bytes_order_and_existing_folder(spark):
     line_rules.run_origin_histogram(lines_of(spark, EDGE).select("value"), out)
     text = "".join(r.value + "\n" for r in spark.read.text(out).collect())
     assert text == "x=0\t1\nx=1\t5\nx=10\t1\nx=2\t2\nx=3\t1\n"
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         line_rules.run_origin_histogram(lines_of(spark, EDGE).select("value"), out)
 
 
 def test_second_load_doubles_rows(spark):
     lines = lines_of(spark, EDGE)
-    table, _ = table_rules.load_lines(spark, lines)
+    table = table_rules.load_lines(spark, lines)
     table_rules.load_lines(spark, lines, table)
     assert spark.table(table).count() == 20
     counts = dict(pairs(table_rules.origin_counts(spark.table(table))))
@@ -176,7 +176,7 @@ def test_strict_table_creation_refuses_an_existing_table(spark):
 
 
 def test_clean_table_files_are_uncompressed_orc(spark):
-    table, _ = table_rules.load_lines(spark, lines_of(spark, EDGE))
+    table = table_rules.load_lines(spark, lines_of(spark, EDGE))
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
     files = glob.glob(location.removeprefix("file:") + "/*.orc")
     assert files

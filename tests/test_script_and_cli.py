@@ -1,4 +1,4 @@
-"""The SQL script runner and the command line over text files (rows invented for the tests)."""
+"""The command line over text files (rows invented for the tests)."""
 
 import os
 
@@ -6,11 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from onomast import cli
-from onomast.plans import table_rules
-from onomast.plans.script_sql import run_script
-from onomast.sources.tables import name_lines
+from onomast.plans import line_rules
 from onomast.sources.workspace import fresh_path, fresh_table_name
-from tests.support import data_dir, diff, spark_rows
+from tests.support import data_dir, spark_rows
 from tests.test_fixture_rows import EDGE, SHORT
 
 
@@ -44,25 +42,21 @@ def test_cli_lenient_job_quarantines(spark, tmp_path):
     assert spark.read.parquet(quarantine).count() == 3
 
 
-def test_sql_script_matches_fixture(spark):
-    lines = spark.createDataFrame([(v,) for v in EDGE], "value string")
-    result = run_script(spark, lines, fresh_table_name("population_clean"))
-    assert dict(spark_rows(result.origin_count)) == {
-        "": 5, " german": 1, "a": 10, "english": 1, "french": 3, "greek": 2, "old norse": 1
-    }
-    assert dict(spark_rows(result.origin_histogram)) == {None: 2, "x=1": 2, "x=10": 1, "x=2": 4, "x=3": 1}
-    assert dict(spark_rows(result.gender_share)) == pytest.approx(
-        {"": 100 / 11, " f": 100 / 11, "F": 100 / 11, "f": 300 / 11, "m": 500 / 11}
-    )
-
-
-def test_sql_script_equals_dataframe_reports(spark):
-    lines = name_lines(spark, data_dir("sf0.01"))
-    result = run_script(spark, lines, fresh_table_name("population_clean"))
-    clean = spark.table(result.table)
-    assert diff(spark_rows(result.origin_count), spark_rows(table_rules.origin_counts(clean))) == ""
-    assert diff(spark_rows(result.origin_histogram), spark_rows(table_rules.origin_size_histogram(clean))) == ""
-    assert diff(spark_rows(result.gender_share), spark_rows(table_rules.gender_shares(clean))) == ""
+def test_cli_script_loads_a_table_and_writes_three_reports(spark, tmp_path):
+    src = _text_file(tmp_path, "script.txt", EDGE)
+    out, table = fresh_path(spark, "cli-script"), fresh_table_name("clean_names")
+    cli.run(spark, cli.parse(["script", src, "--table", table, "--output", out]))
+    assert spark.table(table).count() == len(EDGE)
+    reports = {n: dict(spark_rows(spark.read.parquet(f"{out}/{n}"))) for n in ("origin_count", "origin_histogram", "gender_share")}
+    assert reports["origin_count"] == {"": 5, " german": 1, "a": 10, "english": 1, "french": 3, "greek": 2, "old norse": 1}
+    assert reports["origin_histogram"] == {None: 2, "x=1": 2, "x=10": 1, "x=2": 4, "x=3": 1}
+    assert reports["gender_share"] == pytest.approx({"": 100 / 11, " f": 100 / 11, "F": 100 / 11, "f": 300 / 11, "m": 500 / 11})
+
+
+def test_an_existing_output_folder_is_refused_before_any_line_is_read(spark, tmp_path):
+    lines = spark.createDataFrame([("x",)], "value string")  # a short line would fail the job itself
+    with pytest.raises(FileExistsError):
+        line_rules.run_origin_count(lines, str(tmp_path))
 
 
 def test_cli_stream_clean_load_resumes(spark, tmp_path):
