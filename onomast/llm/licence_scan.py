@@ -7,10 +7,13 @@ since a notice is often one line of a longer text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm.licence_texts import EQUIVALENT_SPELLINGS, KNOWN_LICENCES
+from onomast.llm.licence_texts import EQUIVALENT_SPELLINGS, KNOWN_LICENCES, LICENCE_MARKS
 from onomast.sources.tables import read_table
 
 COPYRIGHT_LINE = r"(?im)^\W*(copyright|\(c\)|©|all rights reserved).*$"
@@ -37,15 +40,26 @@ def known_licences(spark: SparkSession, licences: list[tuple[str, str]] = KNOWN_
     )
 
 
-def scan_licences(documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _marked(text: Column, marks: list[str]) -> Column:
+    """Whether a text has any of the marks in it (always, if there are none)."""
+    lower = F.lower(text)
+    return reduce(or_, [F.contains(lower, F.lit(mark)) for mark in marks]) if marks else F.lit(True)
+
+
+def scan_licences(
+    documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text", marks: list[str] = LICENCE_MARKS
+) -> DataFrame:
     """Licences whose wording is a whole text or one whole line of it: id, licence, whole_text, lines.
 
     ``lines`` counts the lines that match; it is 0 if only the text as a whole does. Texts that are null or have no
     word match nothing. ``licences`` (licence, digest) is a table of known wordings and so small enough to broadcast.
+    ``marks`` are lower-case strings of which every known wording has one; a text or line with none of them cannot match, and
+    is not brought to canonical form. Pass an empty list if the licences have no such marks.
     """
     lines = F.transform(F.split(F.col(text_column), r"\R"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col(text_column).alias("part")))
-    parts = documents.select(F.col(id_column).alias("id"), F.explode(F.concat(whole, lines)).alias("unit")).select("id", "unit.whole", "unit.part")
+    units = documents.where(_marked(F.col(text_column), marks)).select(F.col(id_column).alias("id"), F.explode(F.concat(whole, lines)).alias("unit"))
+    parts = units.where(_marked(F.col("unit.part"), marks)).select("id", "unit.whole", "unit.part")
     digests = parts.select("id", "whole", canonical_text(F.col("part")).alias("words")).where("words != ''").select("id", "whole", F.sha2("words", 256).alias("digest"))
     return (
         digests.join(F.broadcast(licences), "digest")

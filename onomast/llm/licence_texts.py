@@ -42,6 +42,9 @@ KNOWN_LICENCES = [
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
 ]
 
+#: Every wording above has one of these in it, however it is spelled.
+LICENCE_MARKS = ["licen", "permission", "cc0"]
+
 #: Spellings that count as the same, applied to lower-case words that are parted by single spaces.
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"),

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from onomast.llm.licence_scan import known_licences, scan_licences
-from onomast.llm.licence_texts import MIT
+from onomast.llm.licence_texts import KNOWN_LICENCES, LICENCE_MARKS, MIT
 from onomast.llm.quartile_digest import document_fingerprints, fingerprint_stability, fingerprints, likeness
 from onomast.llm.sequence_packing import pack, pack_documents
 from onomast.llm.textblocks import text_blocks
@@ -42,8 +42,10 @@ def test_licences_in_any_spelling(spark):
     changed = MIT.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "2021 Someone").replace("SUBLICENSE", "sub-licence").replace(",", " ,")
     texts = [changed, "Some prose.\n  released under the MIT Licence \nMore prose.", "Released under the MIT License today.", MIT + " But not really.", *odd_texts()]
     documents = frame(spark, texts).selectExpr("*", "'clash' AS licence", "1 AS digest")
-    found = {tuple(r) for r in scan_licences(documents, known_licences(spark)).collect()}
-    assert found == {(0, "MIT", True, 0), (1, "MIT", False, 1)}
+    for marks in (LICENCE_MARKS, []):
+        found = {tuple(r) for r in scan_licences(documents, known_licences(spark), marks=marks).collect()}
+        assert found == {(0, "MIT", True, 0), (1, "MIT", False, 1)}
+    assert all(any(mark in wording.lower() for mark in LICENCE_MARKS) for _, wording in KNOWN_LICENCES)
     assert scan_licences(documents.limit(0), known_licences(spark)).count() == 0
 
 
