@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm.labelled_sample import not_held_out
+from onomast.llm.labelled_sample import not_held_out, smallest_hashes
 from onomast.llm.textblocks import TextBlock, text_blocks
 from onomast.sources.tables import read_table
 
@@ -135,18 +135,9 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     The window lies anywhere in the text. Some are shortened, so that short texts are known too.
     """
     place = F.pmod(F.xxhash64(F.col(id_column), F.lit("place")), F.greatest(F.length(text_column) - WINDOW // 2, F.lit(1)))
-    rows = (
-        labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-        .select(
-            F.xxhash64(F.col(id_column)).alias("order"),
-            F.col(language_column).alias("language"),
-            F.substring(F.col(text_column), (place + 1).cast("int"), F.lit(WINDOW)).alias("window"),
-        )
-        .where(F.col("window").rlike(r"\p{L}"))
-        .orderBy("order", "language", "window")
-        .limit(max_windows)
-        .collect()
-    )
+    window = F.substring(F.col(text_column), (place + 1).cast("int"), F.lit(WINDOW)).alias("window")
+    sample = smallest_hashes(labelled.where(F.col(language_column).isNotNull()), F.col(id_column), max_windows)
+    rows = sample.select(F.col(language_column).alias("language"), window).where(F.col("window").rlike(r"\p{L}")).collect()
     if not rows:
         raise ValueError("no labelled text to learn a language from")
     languages = sorted({r.language for r in rows})
