@@ -8,7 +8,18 @@ import os
 
 import pytest
 
-from onomast.plans import clean_reports, cooccurrence, deliveries, estimates, line_audits, line_rules, lookup, table_rules
+from onomast.plans import (
+    associations,
+    clean_reports,
+    cooccurrence,
+    deliveries,
+    estimates,
+    line_audits,
+    line_rules,
+    lookup,
+    reconciliation,
+    table_rules,
+)
 from onomast.streaming import reports as streams
 from tests.support import data_dir, data_root, diff, duckdb_rows, spark_rows
 
@@ -18,6 +29,8 @@ CASES = {
     "job_gender_share_lenient": (line_rules.job_gender_share_lenient, line_rules.LENIENT_GENDER_SHARE_SQL),
     "job_origin_share": (line_rules.job_origin_share, line_rules.ORIGIN_SHARE_SQL),
     "job_line_validation": (line_rules.job_line_validation, line_rules.LINE_VALIDATION_SQL),
+    "load_reconciliation": (reconciliation.load_reconciliation_report, reconciliation.LOAD_RECONCILIATION_SQL),
+    "name_origin_association": (associations.name_origin_association_report, associations.NAME_ORIGIN_ASSOCIATION_SQL),
     "table_clean_load": (table_rules.table_clean_load, table_rules.CLEAN_ROWS_FROM_LINES_SQL),
     "fields_clean_load": (table_rules.fields_clean_load, table_rules.CLEAN_ROWS_FROM_FIELDS_SQL),
     "table_origin_count": (table_rules.table_origin_count, table_rules.ORIGIN_COUNT_SQL),
