@@ -21,8 +21,9 @@ from onomast.llm.textblocks import SpanHasher, text_blocks
 from onomast.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 20
-#: Members of a group that are compared with one copy of the text that stays.
+#: Members of a group that are compared with one copy of the text that stays, and bytes of chunks that meet in one place.
 MEMBERS_PER_COPY = 500
+COMPARED_BYTES = 64 << 20
 
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 LANES = ("lane_a", "lane_b")
@@ -97,12 +98,13 @@ def _chunk(chunk_chars: int) -> Column:
 
 
 def _differing(texts: DataFrame, members: DataFrame, chunk_chars: int) -> DataFrame:
-    """Ids of members (id, keep_id, group_size) whose text is not that of the text that stays.
+    """Ids of members (id, n_bytes, keep_id, group_size) whose text is not that of the text that stays.
 
     Chunks meet by (keep_id, place, copy): the text that stays is laid out once for every ``MEMBERS_PER_COPY``
-    members, so that a very large group is compared in many tasks.
+    members, or fewer if their chunks are long, so that a very large group is compared in many tasks.
     """
-    copies = F.ceil(F.col("group_size") / MEMBERS_PER_COPY).cast("int")
+    by_size = F.floor(F.lit(COMPARED_BYTES) / F.greatest(F.least("n_bytes", F.lit(chunk_chars)), F.lit(1)))
+    copies = F.ceil(F.col("group_size") / F.greatest(F.least(by_size, F.lit(MEMBERS_PER_COPY)), F.lit(1))).cast("int")
     stays = F.col("id") == F.col("keep_id")
     own_copy = F.array(F.pmod(F.xxhash64("id"), copies).cast("int"))
     chunks = (
@@ -135,7 +137,7 @@ def exact_duplicates(
     )
     marks = staged(fingerprints(texts, chunk_chars), "text-fingerprints")
     groups = marks.groupBy("n_bytes", *LANES).agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    members = marks.join(groups.where("group_size > 1"), ["n_bytes", *LANES]).select("id", "keep_id", "group_size")
+    members = marks.join(groups.where("group_size > 1"), ["n_bytes", *LANES]).select("id", "n_bytes", "keep_id", "group_size")
     placed = marks.select("id").join(members.select("id", "keep_id"), "id", "left")
     strays = staged(_differing(texts, members, chunk_chars), "fingerprint-collisions")
     if not strays.isEmpty():

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from onomast.llm import exact_duplicates as module
 from onomast.llm.exact_duplicates import exact_duplicates
 
 LONG = "many words of one long text " * 400
@@ -36,6 +37,14 @@ def test_groups_equal_texts(spark, options):
     assert {tuple(r) for r in exact_duplicates(documents, **options).collect()} == expected(ROWS)
 
 
+def test_long_texts_are_compared_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(module, "COMPARED_BYTES", 2 * len(LONG))
+    texts = [LONG, *[LONG.replace(" ", "\t")] * 6, LONG[::-1], *["short"] * 6]
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in exact_duplicates(documents).collect()} == expected(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     documents = spark.createDataFrame(ROWS[:3] + ROWS[:2], "doc_id long, text string, lang string")
     assert {tuple(r) for r in exact_duplicates(documents).collect()} == expected(ROWS[:3])
