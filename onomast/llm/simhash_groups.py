@@ -4,14 +4,18 @@ A fingerprint of 64 bits is cut into 32 segments of two bits, and each segment i
 The Manhattan distance of two such count vectors is never more than the number of differing bits, so it rules out pairs
 cheaply. The count vectors are laid on grids: with at most ``max_bits`` differences over ``max_bits + 2`` groups of
 segments, two groups at least have equal counts, hence each pair of groups spans one grid, and any two
-close fingerprints share a cell in one of them. Within a cell, the count distance is tested first and the fingerprints
-themselves next. Cells hand on a spanning set of links, never all pairs.
+close fingerprints share a cell in one of them. The same holds for three groups out of ``max_bits + 3``, and so on: a larger
+corpus gets more grids with finer cells, so that cells stay small. Within a cell, the count distance is tested first and
+the fingerprints themselves next. Cells hand on a spanning set of links, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ MAX_BITS = 4
 HASH_SEED = 42
 #: Members of a cell that are compared in one task; a larger cell is dealt out as pairs of blocks.
 CELL_BLOCK = 8192
+#: Comparisons within a cell that take as long as bringing one more row to its cell.
+COMPARISONS_PER_ROW = 1000
+#: Chance that a segment of two random fingerprints has the same count: (1/4)**2 + (1/2)**2 + (1/4)**2.
+EQUAL_SEGMENT = 0.375
 
 _SEPARATORS = byte_set(WHITE_SPACE)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -84,15 +92,27 @@ def segment_counts(prints: np.ndarray) -> np.ndarray:
     return (low | high) | ((low & high) << _ONE)
 
 
-def grid_masks(max_bits: int) -> list[np.uint64]:
-    """Segments that each grid looks at: every pair out of ``max_bits + 2`` groups of segments."""
-    groups = [sum(3 << 2 * int(i) for i in part) for part in np.array_split(np.arange(32), max_bits + 2)]
-    return [np.uint64(a | b) for a, b in combinations(groups, 2)]
+def grid_masks(max_bits: int, equal: int = 2) -> list[np.uint64]:
+    """Segments that each grid looks at: every choice of ``equal`` out of ``max_bits + equal`` groups of segments."""
+    groups = [sum(3 << 2 * int(i) for i in part) for part in np.array_split(np.arange(32), max_bits + equal)]
+    return [np.uint64(reduce(or_, chosen)) for chosen in combinations(groups, equal)]
 
 
-def _grid_cells(max_bits: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    masks = grid_masks(max_bits)
+def groups_per_grid(count: int, max_bits: int) -> int:
+    """How many groups of segments a grid should look at, for the least work over ``count`` fingerprints.
 
+    More groups mean more grids to bring every fingerprint to, and fewer members to compare it with in each. Any number
+    finds the same links.
+    """
+
+    def work(equal: int) -> float:
+        members = count * EQUAL_SEGMENT ** (32 * equal / (max_bits + equal))
+        return comb(max_bits + equal, equal) * (COMPARISONS_PER_ROW + members)
+
+    return min(range(2, 7), key=work)
+
+
+def _grid_cells(masks: list[np.uint64]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
@@ -168,12 +188,14 @@ def _cell_links(max_bits: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
     return run
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, cell_block: int = CELL_BLOCK) -> DataFrame:
+def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, cell_block: int = CELL_BLOCK, equal: int | None = None) -> DataFrame:
     """Links that connect all fingerprints with up to ``max_bits`` differing bits, for distinct rows (node, fingerprint).
 
     Returns node and to, node > to. Two close fingerprints are always connected, if not always by a link of their own.
+    ``equal`` is the number of groups of segments that a grid looks at, by default the one with the least work.
     """
-    cells = nodes.mapInArrow(_grid_cells(max_bits), "grid int, cell long, node long, fingerprint long")
+    masks = grid_masks(max_bits, equal or groups_per_grid(nodes.count(), max_bits))
+    cells = nodes.mapInArrow(_grid_cells(masks), "grid int, cell long, node long, fingerprint long")
     large = staged(cells.groupBy("grid", "cell").count().where(F.col("count") > cell_block), "large-cells")
     dealt = cells.withColumn("low", F.lit(0)).withColumn("high", F.lit(0))
     if not large.isEmpty():

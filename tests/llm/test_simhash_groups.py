@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from onomast.llm.simhash_groups import fingerprint_links, simhash_groups
+from onomast.llm.simhash_groups import fingerprint_links, groups_per_grid, simhash_groups
 from onomast.llm.link_groups import link_groups
 from tests.llm.support import frame, odd_texts
 
@@ -45,8 +45,12 @@ def test_groups_near_copies(spark):
     assert simhash_groups(frame(spark, ["a"]).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("cell_block", [8192, 16])
-def test_links_of_a_dense_cloud_and_a_chain(spark, cell_block):
+def test_finer_grids_for_more_fingerprints():
+    assert [groups_per_grid(n, 4) for n in (0, 10**6, 10**8, 10**10)] == [2, 2, 3, 5]
+
+
+@pytest.mark.parametrize(("cell_block", "equal"), [(8192, None), (16, None), (8192, 3), (16, 5)])
+def test_links_of_a_dense_cloud_and_a_chain(spark, cell_block, equal):
     rng = np.random.default_rng(4)
     centre, chain = int(rng.integers(1 << 62)), int(rng.integers(1 << 62))
     prints = {centre ^ sum(1 << int(b) for b in rng.choice(62, 3, replace=False)) for _ in range(150)} | {centre}
@@ -55,6 +59,6 @@ def test_links_of_a_dense_cloud_and_a_chain(spark, cell_block):
         prints.add(chain)
     prints |= {int(x) for x in rng.integers(0, 1 << 62, 200)}
     numbered = dict(enumerate(sorted(prints)))
-    links = fingerprint_links(spark.createDataFrame(list(numbered.items()), "node long, fingerprint long"), cell_block=cell_block)
+    links = fingerprint_links(spark.createDataFrame(list(numbered.items()), "node long, fingerprint long"), cell_block=cell_block, equal=equal)
     got = {r.node: r.to for r in link_groups(links).collect()}
     assert {i: got.get(i, i) for i in numbered} == groups(numbered)
