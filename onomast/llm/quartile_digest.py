@@ -106,7 +106,7 @@ def following_ids(ids: DataFrame) -> DataFrame:
     The smallest id is followed by the largest. Ids are dealt out by range, each range finds its own neighbours, and only the
     largest id of each range is compared between ranges.
     """
-    ranged = staged(ids.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "id-ranges")
+    ranged = staged(ids.repartitionByRange("id").dropDuplicates(["id"]).withColumn("part", F.spark_partition_id()), "id-ranges")
     heads = ranged.groupBy("part").agg(F.max("id").alias("head"))
     by_head = Window.orderBy(F.desc("head"))
     onward = heads.select("part", F.coalesce(F.lead("head").over(by_head), F.max("head").over(Window.partitionBy(F.lit(0)))).alias("onward"))
@@ -118,8 +118,8 @@ def fingerprint_stability(documents: DataFrame) -> DataFrame:
     """How alike each text's fingerprint is to that of an edited copy and to that of the next document.
 
     The edited copy ends with the beginning of the next document (by descending doc_id) in place of its own last third.
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. Ids are expected
-    to be unique; rows without one are left out.
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. Repeated rows count
+    as one document; rows without an id are left out.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     order = following_ids(texts.select("id", F.length("text").cast("long").alias("n_chars")))
@@ -134,6 +134,7 @@ def fingerprint_stability(documents: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), "head")
     pairs = (
         texts.join(heads.withColumnRenamed("for_id", "id"), "id")
+        .dropDuplicates(["id"])  # in place: the join has brought rows of one id together
         .withColumn("edited", edited)
         .select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.col("fingerprint").alias("next_fingerprint"), "text", "edited")
     )

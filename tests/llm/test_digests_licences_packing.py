@@ -29,6 +29,8 @@ def test_edited_copies_stay_closer_than_other_documents(spark):
     assert np.mean([rows[i].near_edited > rows[i].near_next for i in range(40)]) > 0.95
     alone = {r.doc_id: r.fingerprint for r in document_fingerprints(frame(spark, texts)).collect()}
     assert alone == {i: r.fingerprint for i, r in rows.items()}
+    twice = fingerprint_stability(frame(spark, texts).unionAll(frame(spark, texts[:9])))
+    assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in rows.values()} and twice.count() == len(texts)
     one = fingerprint_stability(frame(spark, ["only one text here"], 7)).first()
     assert one.near_next == 1 and fingerprint_stability(frame(spark, ["a"]).limit(0)).count() == 0
 
