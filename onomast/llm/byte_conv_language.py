@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 class ByteConvNet:
     """Parameters: byte embedding, one filter bank for each width, and the softmax layer. Byte 0 is padding."""
 
-    languages: list[str]
+    languages: list[str | None]
     embedding: np.ndarray
     filters: list[np.ndarray]
     weights: np.ndarray
@@ -64,7 +64,7 @@ def window_probabilities(net: ByteConvNet, tables: list[np.ndarray], windows: np
     return _softmax(np.maximum(pooled, 0) @ net.weights + net.bias)
 
 
-def train(windows: np.ndarray, targets: np.ndarray, languages: list[str], epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
+def train(windows: np.ndarray, targets: np.ndarray, languages: list[str | None], epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
     """Fit the network to byte windows by Adam; the gradient of a pooled response goes to the place that gave it."""
     rng = np.random.default_rng(seed)
     net = ByteConvNet(
@@ -132,15 +132,14 @@ def _has_letter(text: bytes) -> bool:
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", max_windows: int = TRAINING_WINDOWS) -> ByteConvNet:
     """Train on one window from up to ``max_windows`` labelled texts, those with the smallest hash of the id.
 
-    The window lies anywhere in the text. Some are shortened, so that short texts are known too.
+    The window lies anywhere in the text. Some are shortened, so that short texts are known too. Without any labelled text
+    the network knows no language: it answers null.
     """
     place = F.pmod(F.xxhash64(F.col(id_column), F.lit("place")), F.greatest(F.length(text_column) - WINDOW // 2, F.lit(1)))
     window = F.substring(F.col(text_column), (place + 1).cast("int"), F.lit(WINDOW)).alias("window")
     sample = smallest_hashes(labelled.where(F.col(language_column).isNotNull()), F.col(id_column), max_windows)
     rows = sample.select(F.col(language_column).alias("language"), window).where(F.col("window").rlike(r"\p{L}")).collect()
-    if not rows:
-        raise ValueError("no labelled text to learn a language from")
-    languages = sorted({r.language for r in rows})
+    languages = sorted({r.language for r in rows}) or [None]
     windows = np.zeros((len(rows), WINDOW), np.uint8)
     for i, r in enumerate(rows):
         taken = r.window.encode()[: WINDOW if i % 4 else 8 + i % 64]
@@ -151,7 +150,8 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
 def identify_languages(documents: DataFrame, net: ByteConvNet, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Language of every whole text: id, lang_pred, score (the mean probability of that language over all windows).
 
-    A text that is null or has no letter gets ``und`` and score 0. Every row gives one row, repeated ones too.
+    A text that is null or has no letter gets ``und`` and score 0. Other texts get null and score 0 if the network knows no
+    language. Every row gives one row, repeated ones too.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ def identify_languages(documents: DataFrame, net: ByteConvNet, id_column: str =
                 letters = np.concatenate([[0], np.cumsum((folded >= 97) & (folded <= 122))])[block.offsets]
                 blank = np.array([n == 0 and not _has_letter(block.text(i)) for i, n in enumerate(np.diff(letters))], bool)
                 best = np.where(blank, len(net.languages), means.argmax(axis=1))
-                score = np.where(blank, 0.0, means.max(axis=1))
+                score = np.where(blank | (net.languages == [None]), 0.0, means.max(axis=1))
                 ids = batch.column(0)[block.first_row : block.first_row + block.rows]
                 yield pa.RecordBatch.from_arrays([ids, pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], ["id", "lang_pred", "score"])
 

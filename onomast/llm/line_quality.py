@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from onomast.llm.textblocks import WHITE_SPACE, SpanHasher, TextBlock, byte_set,
 from onomast.sources.tables import read_table
 
 TRAINING_TEXTS = 5000
+#: Lines of a training text that are learned from, in a row. With the number of texts, this bounds what the driver gathers.
+TRAINING_LINES = 1000
 THRESHOLD = 0.3
 
 _SEPARATORS = byte_set(WHITE_SPACE)
@@ -180,21 +183,28 @@ def train(lines: Lines, labels: np.ndarray, rounds: int = 150, rate: float = 0.1
     return model
 
 
-def _line_table(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_table(batches: Iterable[pa.RecordBatch], max_lines: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(2)):
             lines = line_features(block)
             rows = slice(block.first_row, block.first_row + block.rows)
-            packed = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(lines.first, lines.first[1:], strict=False)]
+            starts = lines.first[:-1] + np.maximum(np.diff(lines.first) - max_lines, 0) // 2
+            packed = [lines.features[a : min(a + max_lines, b)].astype(np.float32).tobytes() for a, b in zip(starts, lines.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], pa.array(packed, pa.binary())], ["id", "label", "lines"])
 
 
-def fit_line_quality(labelled: DataFrame) -> LineModel:
-    """Train on the rows (id, label, text). Their line features are gathered on the driver, so the rows must be few."""
-    rows = labelled.select("id", "label", "text").mapInArrow(_line_table, "id long, label int, lines binary").orderBy("id").collect()
-    if not rows:
-        raise ValueError("no labelled text to learn quality from")
+def fit_line_quality(labelled: DataFrame, max_lines: int = TRAINING_LINES) -> LineModel:
+    """Train on the rows (id, label, text). Their line features are gathered on the driver, so the rows must be few.
+
+    Of a text with more than ``max_lines`` lines, those in the middle are used. Without any row, every line is as
+    likely good as bad, so every score is 0.5.
+    """
+    kind = labelled.schema["id"].dataType.simpleString()
+    table = labelled.select("id", "label", "text").mapInArrow(partial(_line_table, max_lines=max_lines), f"id {kind}, label int, lines binary")
+    rows = table.orderBy("id").collect()
     width = len(line_features(next(text_blocks(pa.array(["x"])))).features[0])
+    if not rows:
+        return LineModel(np.zeros(width), np.zeros((2, 2)))
     features = [np.frombuffer(r.lines, np.float32).reshape(-1, width) for r in rows]
     first = np.concatenate([[0], np.cumsum([len(f) for f in features])])
     return train(Lines(np.concatenate(features).astype(np.float64), np.zeros(0), first), np.array([r.label for r in rows]))

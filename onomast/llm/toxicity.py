@@ -79,7 +79,8 @@ def _train_shard(texts: pa.Table) -> pa.Table:
 def fit_toxicity(labelled: DataFrame) -> np.ndarray:
     """Weights by feature from the rows (id, label, text), averaged over the shards.
 
-    At most ``2 ** FEATURE_BITS`` weights reach the driver, and most are zero and stay out.
+    At most ``2 ** FEATURE_BITS`` weights reach the driver, and most are zero and stay out. Without any row all are
+    zero, so every score is 0.5.
     """
     shards = labelled.withColumn("shard", F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(SHARDS)))
     parts = shards.groupBy("shard").applyInArrow(_train_shard, "feature int, weight double")

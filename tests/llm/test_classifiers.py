@@ -64,6 +64,24 @@ def test_odd_texts_have_scores(spark, odd):
         assert len({round(r.score, 9) for r in rows if r.doc_id in (3, 10)}) == 1
 
 
+def test_results_without_any_labelled_text(spark, odd):
+    net = byte_conv_language.fit_languages(odd.withColumn("lang", F.lit(None).cast("string")))
+    found = byte_conv_language.identify_languages(odd, net).collect()
+    assert {(r.lang_pred, r.score) for r in found} == {(None, 0.0), ("und", 0.0)}
+    nothing = spark.createDataFrame([], "id long, label int, text string")
+    for scored in (toxicity.score_toxicity(odd, toxicity.fit_toxicity(nothing)), line_quality.score_quality(odd, line_quality.fit_line_quality(nothing))):
+        assert {round(r.score, 9) for r in scored.collect()} == {0.5}
+
+
+def test_quality_learns_from_the_middle_of_long_texts(spark):
+    # texts made up for the test
+    texts = [(i, i % 2, "\n".join(["top"] * 20 + [["RUDE!! ###", "calm words in lines"][i % 2]] * 3 + ["end"] * 20)) for i in range(40)]
+    labelled = spark.createDataFrame(texts, "id int, label int, text string")
+    new = spark.createDataFrame([(0, "RUDE!! ###"), (1, "calm words in lines")], "doc_id int, text string")
+    scores = dict(line_quality.score_quality(new, line_quality.fit_line_quality(labelled, max_lines=3)).select("doc_id", "score").collect())
+    assert scores[0] < 0.2 and scores[1] > 0.8
+
+
 def test_forward_backward_matches_all_labelings():
     """Marginals of a short chain, against the sum over every sequence of labels."""
     rng = np.random.default_rng(8)
