@@ -23,9 +23,12 @@ def _keep(documents: DataFrame, kept_ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Fill in a missing language; documents without any text in a language go."""
+    """Fill in a missing language; documents without any text in a language go.
+
+    If no document names its language there is none to fill in, and it stays null.
+    """
     rows = documents.select(F.struct("*").alias("row"), "text")
-    found = identify_languages(rows, fit_languages(documents), id_column="row").where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_languages(rows, fit_languages(documents), id_column="row").where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
     columns = [F.col("row")[name].alias(name) for name in documents.columns if name != "lang"]
     return found.select(*columns, F.coalesce(F.col("row.lang"), "lang_pred").alias("lang")).select(documents.columns)
 
