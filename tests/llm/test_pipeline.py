@@ -6,6 +6,13 @@ import corpus_pipeline
 from tests.llm.support import frame, odd_texts
 
 
+def test_empty_and_unlabelled_documents(spark, tmp_path):
+    documents = frame(spark, ["some words of a text", None, "other words of a text"])
+    for name, rows, left in (("empty", documents.limit(0), 0), ("unlabelled", documents.selectExpr("doc_id", "text", "string(null) AS lang", "source", "n_chars"), 2)):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        assert corpus_pipeline.run(spark, f"{tmp_path}/{name}").count() == left
+
+
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     rng = random.Random(12)
     prose = [" ".join(rng.choices([f"wo{chr(97 + i % 26)}rd{chr(97 + i // 26)}" for i in range(500)], k=200)) for _ in range(20)]
