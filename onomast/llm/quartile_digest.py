@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from onomast.llm.staging import staged
 from onomast.llm.textblocks import TextBlock, text_blocks
 from onomast.sources.tables import read_table
 
@@ -70,78 +71,44 @@ def _hex(prints: np.ndarray) -> pa.Array:
     return pa.array([p.tobytes().hex() for p in prints], pa.string())
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the fingerprint of the last column's text in its place."""
-    for batch in batches:
-        for block in text_blocks(batch.column(batch.num_columns - 1)):
-            kept = [c[block.first_row : block.first_row + block.rows] for c in batch.columns[:-1]]
-            yield pa.RecordBatch.from_arrays([*kept, _hex(fingerprints(block))], [*batch.schema.names[:-1], "fingerprint"])
+def _column_fingerprints(texts: pa.Array) -> pa.Array:
+    parts = [_hex(fingerprints(block)) for block in text_blocks(texts)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
-def document_fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprint of every whole text: id, fingerprint (hexadecimal). A null text counts as empty."""
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(_digests, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint string").withColumnRenamed("id", id_column)
-
-
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, n_chars, edited_sha256, next_fingerprint, text, edited) to fingerprints and likenesses."""
-    for batch in batches:
-        edited = {}
-        for block in text_blocks(batch.column(5)):
-            edited.update(enumerate(fingerprints(block), block.first_row))
-        for block in text_blocks(batch.column(4)):
-            rows = slice(block.first_row, block.first_row + block.rows)
-            own = fingerprints(block)
-            changed = np.stack([edited[i] for i in range(rows.start, rows.stop)])
-            after = np.stack([np.frombuffer(bytes.fromhex(p), np.uint8) for p in batch.column(3)[rows].to_pylist()])
-            columns = [*(batch.column(i)[rows] for i in range(3)), _hex(own), _hex(changed)]
-            columns += [pa.array(likeness(own, changed)), pa.array(likeness(own, after))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def following_ids(ids: DataFrame) -> DataFrame:
-    """For every distinct id of the rows (id, n_chars), the next smaller one: id, n_chars, next_id.
-
-    The smallest id is followed by the largest. Ids are dealt out by range, each range finds its own neighbours, and only the
-    largest id of each range is compared between ranges.
+def with_fingerprints(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The rows with a fingerprint (hexadecimal) in place of each text column that ``names`` gives a new name.
+
+    A null text counts as empty. Every row gives one row, and all other columns stay as they are.
     """
-    ranged = staged(ids.repartitionByRange("id").dropDuplicates(["id"]).withColumn("part", F.spark_partition_id()), "id-ranges")
-    heads = ranged.groupBy("part").agg(F.max("id").alias("head"))
-    by_head = Window.orderBy(F.desc("head"))
-    onward = heads.select("part", F.coalesce(F.lead("head").over(by_head), F.max("head").over(Window.partitionBy(F.lit(0)))).alias("onward"))
-    inside = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
-    return ranged.withColumn("inside", inside).join(onward, "part").select("id", "n_chars", F.coalesce("inside", "onward").alias("next_id"))
+    fields = [T.StructField(names.get(f.name, f.name), T.StringType() if f.name in names else f.dataType) for f in rows.schema]
+    replaced, columns = [f.name in names for f in rows.schema], [f.name for f in fields]
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [_column_fingerprints(c) if text else c for c, text in zip(batch.columns, replaced, strict=True)]
+            yield pa.RecordBatch.from_arrays(values, columns)
 
-def fingerprint_stability(documents: DataFrame) -> DataFrame:
-    """How alike each text's fingerprint is to that of an edited copy and to that of the next document.
+    return rows.mapInArrow(run, T.StructType(fields))
 
-    The edited copy ends with the beginning of the next document (by descending doc_id) in place of its own last third.
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. Repeated rows count
-    as one document; rows without an id are left out.
-    """
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    order = following_ids(texts.select("id", F.length("text").cast("long").alias("n_chars")))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    wanted = order.select(F.col("next_id").alias("id"), F.col("id").alias("for_id"), "n_chars")
-    kind = texts.schema["id"].dataType.simpleString()
-    heads = (
-        texts.join(wanted, "id")
-        .select("for_id", "n_chars", F.substring("text", F.lit(1), third).alias("head"), "text")
-        .mapInArrow(_digests, f"for_id {kind}, n_chars long, head string, fingerprint string")
-    )
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), "head")
-    pairs = (
-        texts.join(heads.withColumnRenamed("for_id", "id"), "id")
-        .dropDuplicates(["id"])  # in place: the join has brought rows of one id together
-        .withColumn("edited", edited)
-        .select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.col("fingerprint").alias("next_fingerprint"), "text", "edited")
-    )
-    schema = f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return pairs.mapInArrow(_compare, schema).withColumnRenamed("id", "doc_id")
+
+@F.pandas_udf(T.DoubleType())
+def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Likeness (0 to 1) of two fingerprint columns; null if either is null."""
+    known = (left.notna() & right.notna()).to_numpy()
+    out = pd.Series(np.nan, left.index)
+    if known.any():
+        prints = [np.frombuffer(bytes.fromhex("".join(c[known])), np.uint8).reshape(known.sum(), -1) for c in (left, right)]
+        out[known] = likeness(*prints)
+    return out
+
+
+def document_fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Fingerprint of every whole text: id, fingerprint (hexadecimal). A null text counts as empty."""
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return with_fingerprints(rows, {"text": "fingerprint"}).withColumnRenamed("id", id_column)
 
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they hold up against an edited copy and another document."""
-    return fingerprint_stability(read_table(spark, data_dir, "documents"))
+    """Fingerprints of all documents."""
+    return document_fingerprints(read_table(spark, data_dir, "documents"))

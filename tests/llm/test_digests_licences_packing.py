@@ -1,38 +1,37 @@
 """Quartile digests, licence scans and sequence packing on small tables."""
 
-import hashlib
 import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from onomast.llm.licence_scan import known_licences, scan_licences
 from onomast.llm.licence_texts import KNOWN_LICENCES, LICENCE_MARKS, MIT
-from onomast.llm.quartile_digest import document_fingerprints, fingerprint_stability, fingerprints, likeness
+from onomast.llm.quartile_digest import document_fingerprints, fingerprint_likeness, fingerprints, likeness, with_fingerprints
 from onomast.llm.sequence_packing import pack, pack_documents
 from onomast.llm.textblocks import text_blocks
 from tests.llm.support import frame, odd_texts
 
 
-def test_edited_copies_stay_closer_than_other_documents(spark):
+def test_fingerprints_stay_alike_under_edits(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices([f"term{i}é" for i in range(400)], k=rng.randint(40, 300))) for _ in range(40)] + odd_texts()
-    rows = {r.doc_id: r for r in fingerprint_stability(frame(spark, texts)).collect()}
-    assert set(rows) == set(range(len(texts)))
-    for i, r in rows.items():
-        text, after = texts[i] or "", texts[i - 1] or ""  # the text before the first is the last
-        edited = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        block = next(text_blocks(pa.array([edited])))
-        assert r.edited_fingerprint == fingerprints(block)[0].tobytes().hex()
-        assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
-    assert np.mean([rows[i].near_edited > rows[i].near_next for i in range(40)]) > 0.95
-    alone = {r.doc_id: r.fingerprint for r in document_fingerprints(frame(spark, texts)).collect()}
-    assert alone == {i: r.fingerprint for i, r in rows.items()}
-    twice = fingerprint_stability(frame(spark, texts).unionAll(frame(spark, texts[:9])))
-    assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in rows.values()} and twice.count() == len(texts)
-    one = fingerprint_stability(frame(spark, ["only one text here"], 7)).first()
-    assert one.near_next == 1 and fingerprint_stability(frame(spark, ["a"]).limit(0)).count() == 0
+    changed = [None if t is None else t[len(t) // 5 :] for t in texts]
+    rows = [(i, t, c, texts[i - 1]) for i, (t, c) in enumerate(zip(texts, changed, strict=True))]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, changed string, other string").selectExpr("*", "array(1, NULL) AS extra")
+    marked = with_fingerprints(pairs, {"text": "own", "changed": "of_changed", "other": "of_other"})
+    assert marked.columns == ["doc_id", "own", "of_changed", "of_other", "extra"]
+    found = marked.select("*", fingerprint_likeness("own", "of_changed").alias("near_changed"), fingerprint_likeness("own", "of_other").alias("near_other")).collect()
+    assert len(found) == len(texts) and all(r.extra == [1, None] for r in found)
+    for r in found:
+        assert r.own == fingerprints(next(text_blocks(pa.array([texts[r.doc_id] or ""]))))[0].tobytes().hex()
+        assert 0 <= r.near_changed <= 1 and 0 <= r.near_other <= 1
+    assert np.mean([r.near_changed > r.near_other for r in found if r.doc_id < 40]) > 0.95
+    alone = document_fingerprints(frame(spark, texts + texts[:9]))
+    assert {(r.doc_id % len(texts), r.fingerprint) for r in alone.collect()} == {(r.doc_id, r.own) for r in found}
+    assert document_fingerprints(frame(spark, ["a"]).limit(0)).count() == 0
+    assert marked.select(fingerprint_likeness("own", F.lit(None).cast("string")).alias("near")).where("near IS NOT NULL").count() == 0
 
 
 def test_likeness_of_equal_and_empty_texts():
