@@ -1,6 +1,6 @@
 """Licence scan by canonical digests, in DataFrame functions only.
 
-A text is brought to a canonical form (case, punctuation, copyright lines and equivalent spellings aside), and its digest is
+A text is brought to a canonical form (case, punctuation, line breaks, copyright statements and equivalent spellings aside), and its digest is
 looked up among the digests of known licences. Whole documents are looked up, and so is each of their lines,
 since a notice is often one line of a longer text.
 """
@@ -16,12 +16,23 @@ from pyspark.sql import functions as F
 from onomast.llm.licence_texts import EQUIVALENT_SPELLINGS, KNOWN_LICENCES, LICENCE_MARKS
 from onomast.sources.tables import read_table
 
-COPYRIGHT_LINE = r"(?im)^\W*(copyright|\(c\)|©|all rights reserved).*$"
+#: Words that follow "copyright" within a licence's own sentences, where no holder's name begins. They matter if a line is broken there.
+SENTENCE_WORDS = (
+    r"holders?|owners?|ownership|notices?|licen[cs]\w*|laws?|patents?|statements?|lines?|interests?|disclaimers?|treat(?:y|ies)|doctrines?|"
+    r"permissions?|acts?|status|terms|information|files?|protections?|rights?|works?|infringements?|"
+    r"and|or|in|on|of|to|if|is|are|as|for|with|also|that|this|those|shall|will|may|remains?|under|from|applies|conditions?"
+)
+#: Copyright statements: the sign or word with a year, a placeholder or a holder, up to the end of the line.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\r\n]*(?:"
+    rf"(?:\(c\)[ \t]*)?copyright[ \t:]*(?:\(c\)|©|[\d<\[{{]|(?<=[ \t:])(?!(?:{SENTENCE_WORDS})\b)\p{{L}}).*"
+    r"|©.*|\(c\)[ \t]*[\d<\[{].*|all rights reserved\b)"
+)
 NO_WORD_CHARACTERS = r"[^\p{L}\p{N}]+"
 
 
 def canonical_text(text: Column) -> Column:
-    """Lower-case words parted by single spaces, without copyright lines, in one spelling."""
+    """Lower-case words parted by single spaces, without copyright statements, in one spelling."""
     words = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), NO_WORD_CHARACTERS, " "))
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS:

@@ -1,12 +1,13 @@
 """Quartile digests, licence scans and sequence packing on small tables."""
 
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from onomast.llm.licence_scan import known_licences, scan_licences
+from onomast.llm.licence_scan import canonical_text, known_licences, scan_licences
 from onomast.llm.licence_texts import KNOWN_LICENCES, LICENCE_MARKS, MIT
 from onomast.llm.quartile_digest import document_fingerprints, fingerprint_likeness, fingerprints, likeness, with_fingerprints
 from onomast.llm.sequence_packing import pack, pack_documents
@@ -50,6 +51,22 @@ def test_licences_in_any_spelling(spark):
     assert scan_licences(documents.limit(0), known_licences(spark)).count() == 0
 
 
+def test_licences_wrapped_at_any_width(spark):
+    dated = MIT.replace("<year> <copyright holders>", "2021 Someone")
+    texts = ["\n".join(textwrap.fill(line, width) for line in dated.split("\n")) for width in range(30, 121)]
+    assert any("\nCOPYRIGHT HOLDERS BE" in t for t in texts)
+    found = scan_licences(frame(spark, texts), known_licences(spark)).where("whole_text")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(len(texts)))
+
+
+def test_only_copyright_statements_are_left_out(spark):
+    # statements made up for the test
+    statements = ["Copyright (c) 2021 Someone", "(C) Copyright 1999 Someone", "# Copyright: The Some Authors", "© Someone", "(c) 2020 Someone", "copyright <year> <owner>", "Copyright 2020", "All rights reserved."]
+    sentences = ["copyright owner that is granting", "Copyright and Related Rights", "(c) You must retain", "copyrighted works", "copyright, patent", "copyright"]
+    rows = frame(spark, statements + sentences).select("doc_id", canonical_text(F.col("text")).alias("words"))
+    assert {r.doc_id for r in rows.where("words = ''").collect()} == set(range(len(statements)))
+
+
 def test_packing_is_whole_and_fits(spark):
     rng = random.Random(5)
     lengths = [None, 0, 1, 64, 65, 1000, 64, *(rng.randint(1, 90) for _ in range(500))]
