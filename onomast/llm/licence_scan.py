@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm.licence_texts import EQUIVALENT_SPELLINGS, KNOWN_LICENCES, LICENCE_MARKS
+from onomast.llm.licence_texts import CHANGING_PARTS, EQUIVALENT_SPELLINGS, KNOWN_LICENCES, LICENCE_MARKS
 from onomast.sources.tables import read_table
 
 #: Words that follow "copyright" within a licence's own sentences, where no holder's name begins. They matter if a line is broken there.
@@ -37,6 +37,8 @@ def canonical_text(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS:
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
+    for part, usual in CHANGING_PARTS:
+        words = F.regexp_replace(words, part, usual)
     return F.trim(words)
 
 

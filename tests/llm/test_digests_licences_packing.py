@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,20 @@ def test_licences_wrapped_at_any_width(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(len(texts)))
 
 
+def test_whole_licences_under_usual_titles_and_names(spark):
+    # holders made up for the test
+    stated = "Copyright (c) 2021, Some University\nAll rights reserved.\n\n"
+    texts = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in files("onomast.llm").joinpath("licences").iterdir()}
+    mit = MIT.partition("<copyright holders>")[2]
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some University nor").replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    header = texts["Apache-2.0"][texts["Apache-2.0"].rindex("Copyright [yyyy]") :].replace("[yyyy] [name of copyright owner]", "2021 Someone")
+    cases = [(name, stated + text if name.startswith("BSD") else text) for name, text in texts.items()]
+    cases += [("MIT", stated + mit), ("MIT", f"The MIT License (MIT)\n\n{stated}{mit}"), ("BSD-3-Clause", stated + bsd), ("Apache-2.0", header)]
+    cases += [(name, texts[name].partition("END OF TERMS")[0]) for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only")]
+    found = scan_licences(frame(spark, [text for _, text in cases]), known_licences(spark)).where("whole_text")
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_only_copyright_statements_are_left_out(spark):
     # statements made up for the test
     statements = ["Copyright (c) 2021 Someone", "(C) Copyright 1999 Someone", "# Copyright: The Some Authors", "© Someone", "(c) 2020 Someone", "copyright <year> <owner>", "Copyright 2020", "All rights reserved."]
