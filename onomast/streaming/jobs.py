@@ -20,15 +20,15 @@ close their windows keep state, in Spark's state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from onomast.functions.common import prefix_label
 from onomast.functions.lines import field_count
 from onomast.functions.tables import clean_rows, table_list
-from onomast.streaming.landing import BATCH_COLUMN
-from onomast.streaming.totals import RunningTotals, read_if_written
+from onomast.streaming.landing import BATCH_COLUMN, read_batches
+from onomast.streaming.totals import RunningTotals
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -64,29 +64,36 @@ def start_clean_load(
 def start_first_delivery_load(
     lines: DataFrame, sink_dir: str, files_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Load clean rows of each source file's earliest delivery; skip later deliveries.
+    """Load clean rows of each source file's earliest delivery; :func:`read_first_deliveries` gives them.
 
-    The first landing time of every source file is kept in ``files_dir``, one
-    folder per batch. A batch first adds the files that no earlier batch knows
-    and then loads the lines of first landings. Both go under its batch id, so
-    a replayed batch rewrites exactly its own output.
+    Deliveries can arrive in any order. ``files_dir`` has the earliest landing time of every source file by batch. A batch
+    adds its own and then loads the lines that landed no later than any delivery known so far. Rows that an even earlier
+    delivery overtakes stay in ``sink_dir`` with their landing time and are left out on reading. Both outputs go under the
+    batch id, so a replayed batch rewrites exactly its own output.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
-        known = read_if_written(spark, files_dir)
-        if known:
-            new = new.join(known.where(F.col(BATCH_COLUMN) < batch_id), "source_file", "left_anti")
-        new.write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
-        known = spark.read.parquet(files_dir).where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        kept = batch.join(known, "source_file").where(F.col("landed_at") == F.col("first_landed_at"))
-        rows = clean_rows(kept, keep=("line_id", "source_file", "line_no"))
+        landed = batch.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
+        landed.write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
+        kept = _of_first_delivery(batch, spark.read.parquet(files_dir).where(F.col(BATCH_COLUMN) <= batch_id))
+        rows = clean_rows(kept, keep=("line_id", "source_file", "line_no", "landed_at"))
         rows.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
+def _of_first_delivery(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that landed with their source file's earliest delivery in ``landed`` (source_file, first_landed_at)."""
+    first = landed.groupBy("source_file").agg(F.min("first_landed_at").alias("first_landed_at"))
+    return rows.join(first, "source_file").where(F.col("landed_at") == F.col("first_landed_at")).select(*rows.columns)
+
+
+def read_first_deliveries(spark: SparkSession, sink_dir: str, files_dir: str) -> DataFrame:
+    """Clean rows of each source file's earliest delivery among all that :func:`start_first_delivery_load` has loaded."""
+    return _of_first_delivery(read_batches(spark, sink_dir), spark.read.parquet(files_dir)).drop("landed_at", BATCH_COLUMN)
+
+
 def start_line_quarantine(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:

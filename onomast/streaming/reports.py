@@ -18,7 +18,7 @@ from onomast.streaming import jobs
 from onomast.streaming.landing import BATCH_COLUMN, landed_lines, read_batches, run_available
 from onomast.streaming.totals import RunningTotals
 
-#: Files read at a time. It paces the work and leaves nothing out.
+#: Files read at a time. It paces the work. Only the counts that close after a lateness allowance depend on the order of arrival.
 FILES_PER_BATCH = 1000
 
 
@@ -39,7 +39,7 @@ def stream_clean_load_first_delivery(spark: SparkSession, data_dir: str) -> Data
     sink, files = fresh_path(spark, "stream-first-delivery"), fresh_path(spark, "stream-loaded-files")
     ckpt = fresh_path(spark, "ckpt-stream-first-delivery")
     run_available(jobs.start_first_delivery_load(_lines(spark, data_dir), sink, files, ckpt))
-    return read_batches(spark, sink).drop(BATCH_COLUMN)
+    return jobs.read_first_deliveries(spark, sink, files)
 
 
 def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

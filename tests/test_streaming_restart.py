@@ -1,5 +1,7 @@
 """Continuous jobs fed file by file, stopped and restarted, end equal to the batch answer."""
 
+import os
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -83,6 +85,25 @@ def test_jobs_resume_without_losing_or_repeating_lines(spark, tmp_path):
     assert closed.count() and closed.join(hourly, ["window_start", "window_end", "origin", "quantity_origin"]).count() == closed.count()
 
 
+def test_first_deliveries_are_found_in_any_order_of_arrival(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/name_lines.parquet")
+    deliveries = sorted(set(zip(table["source_file"].to_pylist(), table["landed_at"].to_pylist(), strict=True)))
+    repeated = [d for d in deliveries if sum(d[0] == other[0] for other in deliveries) > 1][:8]
+    assert len(repeated) > 1
+    landing = tmp_path / "name_lines.parquet"
+    landing.mkdir()
+    _land(landing, table, repeated[::-1])
+    for i, path in enumerate(sorted(landing.iterdir())):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    monkeypatch.setattr(reports, "FILES_PER_BATCH", 1)
+    found = reports.stream_clean_load_first_delivery(spark, str(tmp_path))
+    first = {source_file: landed_at for source_file, landed_at in repeated[::-1]}
+    columns = (table[c].to_pylist() for c in ("line_id", "source_file", "landed_at"))
+    expected = sorted(line_id for line_id, source_file, landed_at in zip(*columns, strict=True) if first.get(source_file) == landed_at)
+    assert sorted(r.line_id for r in found.collect()) == expected
+
+
 def test_totals_are_the_same_after_merging_and_replaying_batches(spark):
     out = fresh_path(spark, "merged-totals")
     write = jobs.ORIGIN_COUNTS.write_batch(out, merge_every=2)
