@@ -1,13 +1,15 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Pieces are packed in order of falling length. A piece goes to the fullest open sequence that can still take it. If
-there is none, a sequence opens with the permitted length that costs least for what it is likely to hold: the piece, and as much
-of the shorter pieces still to come as fits. In the end every sequence shrinks to the smallest permitted length that holds
+there is none, a sequence opens with the permitted length that costs least for what it is likely to hold: the piece, and those of
+the pieces still to come that fit and that no other open sequence counts on. In the end every sequence shrinks to the smallest permitted length that holds
 its pieces. Documents are dealt to shards of a bounded number of pieces; each shard wastes a few sequences at most.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +30,76 @@ def sequence_cost(length: int) -> float:
     return SEQUENCE_COST + length * (1 + length / ATTENTION_LENGTH)
 
 
+class _Expected:
+    """Pieces still to come, counted by length: those that an open sequence counts on, and those that are free."""
+
+    def __init__(self, lengths: np.ndarray) -> None:
+        self.free = np.bincount(lengths, minlength=1).tolist()
+        self.claimed = [0] * len(self.free)
+        self.any_free = sum(1 << int(n) for n in np.unique(lengths))  # bit n is set while a piece of length n is free
+
+    def _take_free(self, length: int, count: int) -> None:
+        self.free[length] -= count
+        if not self.free[length]:
+            self.any_free ^= 1 << length
+
+    def arrive(self, length: int, joins: bool) -> None:
+        """A piece has come. One that joins an open sequence is most likely one that was counted on."""
+        if self.claimed[length] and (joins or not self.free[length]):
+            self.claimed[length] -= 1
+        else:
+            self._take_free(length, 1)
+
+    def filling(self, room: int) -> list[tuple[int, int]]:
+        """Free pieces that would fill the room, longest first: (length, count)."""
+        found = []
+        free = self.any_free & ((2 << room) - 1)
+        while free:
+            length = free.bit_length() - 1
+            count = min(self.free[length], room // length)
+            found.append((length, count))
+            room -= length * count
+            free &= (1 << min(length, room + 1)) - 1
+        return found
+
+    def claim(self, pieces: list[tuple[int, int]]) -> None:
+        for length, count in pieces:
+            self._take_free(length, count)
+            self.claimed[length] += count
+
+
 def pack(lengths: np.ndarray, permitted: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best fit for pieces in falling order of length: sequence and offset of each piece, and length of each sequence."""
+    """Best fit for pieces (of length 1 or more) in falling order of length: sequence and offset of each piece, and length of each sequence."""
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     used: list[int] = []
-    size: list[int] = []
     open_by_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set while a sequence with room r is open
-    to_come = int(lengths.sum())
+    expected = _Expected(lengths)
+    sizes = sorted(permitted)
     for i, length in enumerate(lengths.tolist()):
-        to_come -= length
         fitting = rooms >> length
+        expected.arrive(length, joins=bool(fitting))
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
             at = open_by_room[room].pop()
             if not open_by_room[room]:
                 rooms ^= 1 << room
         else:
-            best = min((p for p in permitted if p >= length), key=lambda p: sequence_cost(p) / min(p, length + to_come))
-            at, room = len(used), best
+            choices = []
+            for size in sizes[bisect_left(sizes, length) :]:
+                filling = expected.filling(size - length)
+                held = length + sum(n * count for n, count in filling)
+                choices.append((sequence_cost(sizes[bisect_left(sizes, held)]) / held, size, filling))
+            _, room, filling = min(choices)
+            expected.claim(filling)
+            at = len(used)
             used.append(0)
-            size.append(best)
         sequence[i], offset[i] = at, used[at]
         used[at] += length
         if left := room - length:
             open_by_room.setdefault(left, []).append(at)
             rooms |= 1 << left
-    fit = np.array(sorted(permitted))
+    fit = np.array(sizes)
     return sequence, offset, fit[np.searchsorted(fit, np.array(used, np.int64))]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from onomast.llm.licence_scan import canonical_text, known_licences, scan_licences
 from onomast.llm.licence_texts import KNOWN_LICENCES, LICENCE_MARKS, MIT
 from onomast.llm.quartile_digest import document_fingerprints, fingerprint_likeness, fingerprints, likeness, with_fingerprints
-from onomast.llm.sequence_packing import pack, pack_documents
+from onomast.llm.sequence_packing import SEQUENCE_LENGTHS, pack, pack_documents, sequence_cost
 from onomast.llm.textblocks import text_blocks
 from tests.llm.support import frame, odd_texts
 
@@ -105,3 +105,15 @@ def test_packing_is_whole_and_fits(spark):
 def test_fullest_open_sequence_is_taken():
     sequence, offset, size = pack(np.array([60, 50, 14, 4]), (64,))
     assert sequence.tolist() == [0, 1, 1, 0] and offset.tolist() == [0, 0, 50, 60] and size.tolist() == [64, 64]
+
+
+def test_sequence_length_suits_what_is_still_to_come():
+    halves = np.full(700, 1100)
+    _, _, size = pack(halves, SEQUENCE_LENGTHS)
+    assert size.tolist() == [8192] * 100
+    # too few short pieces to fill a short sequence for every long one
+    mixed = np.concatenate([halves, np.full(70, 900)])
+    _, _, size = pack(mixed, SEQUENCE_LENGTHS)
+    assert sum(sequence_cost(n) for n in size.tolist()) < 1.4 * mixed.sum()
+    _, _, size = pack(np.repeat([1100, 940], 100), SEQUENCE_LENGTHS)
+    assert size.tolist() == [2048] * 100
