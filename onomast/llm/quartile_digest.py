@@ -26,10 +26,28 @@ TRIPLETS = ((3, 8), (5, 11))
 #: Mean distance of two unrelated quartile codes: at this difference and above, likeness is 0.
 UNRELATED = 1.25
 LENGTH_STEPS = 8
+#: Bytes that the widest triplet spans. In shorter texts, neighbouring bytes are counted too.
+SPAN = 1 + max(third for _, third in TRIPLETS)
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+def _buckets(first: np.ndarray, second: np.ndarray, third: np.ndarray, kind: int) -> np.ndarray:
+    triplet = first | second << np.uint32(8) | third << np.uint32(16)
+    return ((triplet + np.uint32(kind << 24)) * _MULTIPLIER) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+
+
+def _short_text_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places in the flat table of counts, one for each triplet of neighbours in texts shorter than SPAN, with blank bytes around them."""
+    lengths = np.diff(offsets)
+    short = np.flatnonzero((lengths > 0) & (lengths < SPAN))
+    inside = np.arange(SPAN - 1) < lengths[short, None]
+    padded = np.zeros((len(short), SPAN + 3), np.uint32)
+    padded[:, 2 : SPAN + 1][inside] = data[(offsets[short, None] + np.arange(SPAN - 1))[inside]]
+    bucket = _buckets(padded[:, :-2], padded[:, 1:-1], padded[:, 2:], len(TRIPLETS))
+    return (short[:, None] * BUCKETS + bucket)[np.arange(SPAN + 1) < lengths[short, None] + 2]
+
+
 def bucket_counts(block: TextBlock) -> np.ndarray:
     """Counts of hashed triplets: (rows, BUCKETS). A triplet never crosses the end of its text."""
     data, n = block.data.astype(np.uint32), len(block.data)
@@ -38,10 +56,10 @@ def bucket_counts(block: TextBlock) -> np.ndarray:
     for kind, (second, third) in enumerate(TRIPLETS):
         if n <= third:
             continue
-        triplet = data[:-third] | data[second : n - third + second] << np.uint32(8) | data[third:] << np.uint32(16)
-        bucket = ((triplet + np.uint32(kind << 24)) * _MULTIPLIER) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+        bucket = _buckets(data[:-third], data[second : n - third + second], data[third:], kind)
         inside = row[:-third] == row[third:]
         counts += np.bincount((row[:-third] * BUCKETS + bucket)[inside], minlength=len(counts))
+    np.add.at(counts, _short_text_counts(data, block.offsets), 1)
     return counts.reshape(block.rows, BUCKETS)
 
 

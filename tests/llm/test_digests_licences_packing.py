@@ -41,6 +41,13 @@ def test_likeness_of_equal_and_empty_texts():
     assert likeness(prints[[0, 2]], prints[[1, 3]]).tolist() == [1, 1]
 
 
+def test_different_short_texts_differ():
+    texts = ["Die tz.", "Thtion.", "a", "b", "ab", "ba", "abcdefghi", "abcdefgxi", "abcdefghijk", "abcdefghixk", ""]
+    prints = fingerprints(next(text_blocks(pa.array(texts))))
+    assert len({p.tobytes() for p in prints}) == len(texts)
+    assert likeness(prints[:1], prints[1:2])[0] < 0.9 and likeness(prints[:1], prints[:1])[0] == 1
+
+
 def test_licences_in_any_spelling(spark):
     changed = MIT.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "2021 Someone").replace("SUBLICENSE", "sub-licence").replace(",", " ,")
     texts = [changed, "Some prose.\n  released under the MIT Licence \nMore prose.", "Released under the MIT License today.", MIT + " But not really.", *odd_texts()]
