@@ -133,3 +133,38 @@ class SpanHasher:
         sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * powers(self.base, len(symbols)), out=sums[1:])
         return (sums[ends] - sums[starts]) * powers(self.inverse, len(symbols) + 1)[starts]
+
+    def words(self, column: pa.Array, separators: np.ndarray, max_bytes: int = BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+        """Mixed hashes of all words of a string column, in order, and per row the number of its first word (one more at the end).
+
+        Texts are read ``max_bytes`` at a time, so a very long one costs no more than its hashes, also without any separator.
+        """
+        hashes, counts = [np.zeros(0, np.uint64)], []
+        for block in text_blocks(column, max_bytes):
+            if len(block.data) <= max_bytes:
+                found = words(block, separators)
+                hashes.append(self.symbols(self.codes[block.data], found.starts, found.ends))
+                counts.append(np.diff(found.first))
+            else:
+                slices = list(self._word_slices(block.data, separators, max_bytes))
+                hashes += slices
+                counts.append([sum(map(len, slices))])
+        return mix(np.concatenate(hashes)), np.append(0, np.cumsum(np.concatenate([*counts, np.zeros(0, np.int64)]))).astype(np.int64)
+
+    def _word_slices(self, data: np.ndarray, separators: np.ndarray, max_bytes: int) -> Iterator[np.ndarray]:
+        """Hashes of the words of one long text; a word that goes on in the next slice is carried over."""
+        begun, length = np.zeros(0, np.uint64), 0
+        for start in range(0, len(data), max_bytes):
+            part = data[start : start + max_bytes]
+            found = words(TextBlock(0, part, np.array([0, len(part)])), separators)
+            hashes, sizes = self.symbols(self.codes[part], found.starts, found.ends), found.ends - found.starts
+            if length and not separators[part[0]]:
+                hashes[0] = begun[0] + hashes[0] * np.uint64(pow(self.base, length, 1 << 64))
+                sizes[0] += length
+            elif length:
+                yield begun
+            begun, length = hashes[:0], 0
+            if not separators[part[-1]]:
+                hashes, begun, length = hashes[:-1], hashes[-1:], int(sizes[-1])
+            yield hashes
+        yield begun
