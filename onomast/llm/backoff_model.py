@@ -88,6 +88,7 @@ ANSWER_SCHEMA = "share long, block long, part long, counts binary"
 
 def _lists(texts: pa.Table, order: int, shares: int) -> pa.Table:
     """The different n-grams of a block with their counts in training texts, cut by ranges of their hashes."""
+    texts = texts.sort_by("place")
     sequence, begins = tokens(texts["text"].combine_chunks())
     learned = np.repeat(texts["learned"].to_numpy(), np.diff(begins))
     rows = []
@@ -149,6 +150,7 @@ def walk(begins: np.ndarray, arcs: np.ndarray, failures: np.ndarray, state: int)
 
 
 def _scores(texts: pa.Table, answers: pa.Table, order: int, n_tokens: int, n_different: int) -> pa.Table:
+    texts = texts.sort_by("place")
     sequence, begins = tokens(texts["text"].combine_chunks())
     by_part: dict[int, list[tuple[int, bytes]]] = {}
     for row in answers.select(["part", "share", "counts"]).to_pylist():
@@ -190,7 +192,8 @@ def score_texts(
     n_different, n_tokens, n_all = (size or 0 for size in sizes)
     blocks, shares = n_all // BLOCK_TOKENS + 1, order * n_all // SHARE_NGRAMS + 1
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    # A block is read twice, in any order of arrival; the hash puts its rows in the same order both times.
+    dealt = texts.withColumn("place", F.xxhash64("id", "text")).withColumn("block", F.pmod("place", F.lit(blocks)))
     lists = dealt.groupBy("block").applyInArrow(lambda block: _lists(block, order, shares), LIST_SCHEMA)
     answers = lists.groupBy("share").applyInArrow(_answers, ANSWER_SCHEMA)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, train_tokens long, n_known long, base_score double, score double"

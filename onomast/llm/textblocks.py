@@ -159,7 +159,7 @@ class SpanHasher:
             found = words(TextBlock(0, part, np.array([0, len(part)])), separators)
             hashes, sizes = self.symbols(self.codes[part], found.starts, found.ends), found.ends - found.starts
             if length and not separators[part[0]]:
-                hashes[0] = begun[0] + hashes[0] * np.uint64(pow(self.base, length, 1 << 64))
+                hashes[:1] = begun + hashes[:1] * np.uint64(pow(self.base, length, 1 << 64))
                 sizes[0] += length
             elif length:
                 yield begun

@@ -66,7 +66,7 @@ def test_equals_counting_in_a_dictionary(spark, order):
 def test_lists_may_end_inside_texts_and_be_cut_by_hash(monkeypatch):
     monkeypatch.setattr(module, "LIST_TOKENS", 7)
     texts = some_texts()[:80]
-    halves = [pa.table({"id": ids, "text": [texts[i] for i in ids], "learned": [i % 4 > 0 for i in ids], "block": [b] * 40}) for b, ids in enumerate((range(40), range(40, 80)))]
+    halves = [pa.table({"id": ids, "text": [texts[i] for i in ids], "learned": [i % 4 > 0 for i in ids], "block": [b] * 40, "place": ids}) for b, ids in enumerate((range(40), range(40, 80)))]
     lists = pa.concat_tables([module._lists(half, 3, 5) for half in halves])
     answers = pa.concat_tables([module._answers(lists.filter(pc.equal(lists["share"], share))) for share in range(5)])
     model = Model([t for i, t in enumerate(texts) if i % 4], 3)
