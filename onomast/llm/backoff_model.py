@@ -22,12 +22,12 @@ from onomast.llm.labelled_sample import not_held_out
 from onomast.llm.textblocks import WHITE_SPACE, SpanHasher, byte_set, mix
 from onomast.sources.tables import read_table
 
-ORDER = 3
+ORDER = 2
 #: A context seen c times is taken to have been followed by ``c ** NEW_WORDS`` different words: its weight for words not seen there.
 NEW_WORDS = 0.9
 #: Tokens of the texts of one block, n-grams of one list, and n-grams that one task adds up, all approximate.
-BLOCK_TOKENS = 1 << 21
-LIST_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 20
+LIST_TOKENS = 1 << 20
 SHARE_NGRAMS = 1 << 22
 
 START, END = 1, 2
