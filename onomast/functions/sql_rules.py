@@ -68,6 +68,16 @@ def normalize(x: str) -> str:
     return f"nullif(lower(regexp_replace({x}, '^{SQL_UNICODE_WS}+|{SQL_UNICODE_WS}+$', '', 'g')), '')"
 
 
+def name_key(x: str) -> str:
+    """``normalize`` in composed Unicode form."""
+    return f"nfc_normalize({normalize(x)})"
+
+
+def latest_delivery(table: str) -> str:
+    """The lines of each source file's latest delivery."""
+    return f"(SELECT * FROM {table} QUALIFY landed_at = max(landed_at) OVER (PARTITION BY source_file))"
+
+
 def percent_float(n: str, total: str) -> str:
     return f"((CAST({n} AS FLOAT) / CAST({total} AS FLOAT)) * CAST(100 AS FLOAT))"
 

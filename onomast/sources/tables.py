@@ -4,6 +4,8 @@
   written_at, landed_at, value).
 * ``name_fields`` — the typed delimited feed (four raw columns).
 * ``name_clean``  — clean records with array columns from earlier loads.
+* ``office_lines``, ``register_lines`` — raw lines like ``name_lines``, sent in small files by registry offices, and in
+  weekly register files that later deliveries correct.
 
 Reads are lazy Parquet scans, so Catalyst prunes columns and pushes filters
 into the scan.
@@ -62,3 +64,11 @@ def name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "name_clean")
+
+
+def office_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "office_lines")
+
+
+def register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "register_lines")

@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,3 +41,14 @@ def fresh_table_name(label: str) -> str:
     """A new catalog table name (letters, digits and underscores only)."""
     base = re.sub(r"[^0-9A-Za-z_]", "_", label)
     return f"{base}_{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Besides cutting the lineage, this lets Spark measure the table before it joins it: a small one is sent to every task,
+    and the other side of a larger one can be split where a key is hot.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("name_lines", "name_fields", "name_clean")
+TABLES = ("name_lines", "name_fields", "name_clean", "office_lines", "register_lines")
 
 
 def data_root() -> str:

@@ -17,7 +17,12 @@ from onomast.plans import (
     line_audits,
     line_rules,
     lookup,
+    name_repairs,
+    name_trends,
+    office_sessions,
     reconciliation,
+    registers,
+    table_refresh,
     table_rules,
 )
 from onomast.streaming import reports as streams
@@ -31,6 +36,13 @@ CASES = {
     "job_line_validation": (line_rules.job_line_validation, line_rules.LINE_VALIDATION_SQL),
     "load_reconciliation": (reconciliation.load_reconciliation_report, reconciliation.LOAD_RECONCILIATION_SQL),
     "name_origin_association": (associations.name_origin_association_report, associations.NAME_ORIGIN_ASSOCIATION_SQL),
+    "clean_table_refresh": (table_refresh.clean_table_refresh, table_refresh.CURRENT_ROWS_SQL),
+    "similar_first_names": (name_repairs.similar_first_names, name_repairs.SIMILAR_NAMES_SQL),
+    "complete_missing_genders": (name_repairs.complete_missing_genders, name_repairs.COMPLETED_GENDERS_SQL),
+    "office_writing_sessions": (office_sessions.office_writing_sessions, office_sessions.WRITING_SESSIONS_SQL),
+    "register_delivery_changes": (registers.register_delivery_changes, registers.DELIVERY_CHANGES_SQL),
+    "origin_share_shifts": (registers.origin_share_shifts, registers.SHARE_SHIFTS_SQL),
+    "weekly_name_ranking": (name_trends.weekly_name_ranking, name_trends.WEEKLY_RANKING_SQL),
     "table_clean_load": (table_rules.table_clean_load, table_rules.CLEAN_ROWS_FROM_LINES_SQL),
     "fields_clean_load": (table_rules.fields_clean_load, table_rules.CLEAN_ROWS_FROM_FIELDS_SQL),
     "table_origin_count": (table_rules.table_origin_count, table_rules.ORIGIN_COUNT_SQL),
