@@ -33,7 +33,8 @@ from onomast.streaming.totals import RunningTotals
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+def start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Start a job whose progress is kept in ``checkpoint_dir``."""
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -58,7 +59,7 @@ def start_clean_load(
         .option("path", sink_dir)
         .outputMode("append")
     )
-    return _start(writer, checkpoint_dir, trigger)
+    return start(writer, checkpoint_dir, trigger)
 
 
 def start_first_delivery_load(
@@ -80,7 +81,7 @@ def start_first_delivery_load(
         rows = clean_rows(kept, keep=("line_id", "source_file", "line_no", "landed_at"))
         rows.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
 
-    return _start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
+    return start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def _of_first_delivery(rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def start_line_quarantine(
         routed = batch.withColumn("route", route)
         routed.write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
 
-    return _start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
+    return start(lines.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -165,7 +166,7 @@ def start_totals(
     totals: RunningTotals, lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep running totals of the lines in ``out_dir``; ``totals.read`` gives them at any time."""
-    return _start(lines.writeStream.foreachBatch(totals.write_batch(out_dir)), checkpoint_dir, trigger)
+    return start(lines.writeStream.foreachBatch(totals.write_batch(out_dir)), checkpoint_dir, trigger)
 
 
 def start_hourly_origin_counts_watermarked(
@@ -184,4 +185,4 @@ def start_hourly_origin_counts_watermarked(
     """
     counts = _hourly_counts(lines.withWatermark("written_at", lateness))
     writer = counts.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return start(writer, checkpoint_dir, trigger)

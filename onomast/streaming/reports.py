@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onomast.functions import sql_rules as S
 from onomast.operators.counting import with_share
 from onomast.sources.workspace import fresh_path
-from onomast.streaming import jobs
+from onomast.streaming import jobs, watches
 from onomast.streaming.landing import BATCH_COLUMN, landed_lines, read_batches, run_available
 from onomast.streaming.totals import RunningTotals
 
@@ -22,9 +22,9 @@ from onomast.streaming.totals import RunningTotals
 FILES_PER_BATCH = 1000
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw line table as a stream. As a path pattern, it can be one file or a folder of files."""
-    return landed_lines(spark, f"{data_dir.rstrip('/')}/name_lines.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
+def _lines(spark: SparkSession, data_dir: str, table: str = "name_lines", files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """A table of raw lines as a stream. As a path pattern, it can be one file or a folder of files."""
+    return landed_lines(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]", max_files_per_trigger=files_per_batch)
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,27 @@ def stream_origin_count_watermark(spark: SparkSession, data_dir: str, lateness:
     return spark.read.parquet(out)
 
 
+def stream_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match re-sent office lines with their deliveries of the 72 hours before; return the pairs.
+
+    What has landed so far is one batch, as a table's files need not be in order of landing.
+    """
+    out, ckpt = fresh_path(spark, "stream-resent"), fresh_path(spark, "ckpt-stream-resent")
+    run_available(watches.start_resent_lines(_lines(spark, data_dir, "office_lines", None), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def stream_incomplete_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the line numbers that register files still lack two weeks after they first landed.
+
+    What has landed so far is one batch, as a table's files need not be in order of landing.
+    """
+    out, ckpt = fresh_path(spark, "stream-incomplete"), fresh_path(spark, "ckpt-stream-incomplete")
+    run_available(watches.start_incomplete_files(_lines(spark, data_dir, "register_lines", None), out, ckpt))
+    first = F.timestamp_micros("first_landed").alias("first_landed_at")
+    return spark.read.schema(watches.MISSING_SCHEMA).parquet(out).select("source_file", first, "missing_from", "missing_to")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): what each job holds once every landed line is in
 # ---------------------------------------------------------------------------
@@ -124,3 +145,18 @@ SELECT o AS origin,
        count(*) AS lines
 FROM e WHERE o IS NOT NULL GROUP BY o
 """
+
+RESENT_LINES_SQL = """
+SELECT b.line_id, a.line_id AS earlier_line_id, source_file, line_no, b.landed_at, a.landed_at AS earlier_landed_at,
+       a.value IS NOT DISTINCT FROM b.value AS same_value
+FROM office_lines a JOIN office_lines b USING (source_file, line_no)
+WHERE b.landed_at > a.landed_at AND b.landed_at <= a.landed_at + INTERVAL 72 HOUR
+"""
+
+INCOMPLETE_REGISTERS_SQL = """
+WITH l AS (SELECT *, min(landed_at) OVER (PARTITION BY source_file) AS first FROM register_lines),
+n AS (SELECT DISTINCT source_file, first, line_no FROM l
+      WHERE landed_at <= first + INTERVAL 14 DAY AND (SELECT max(landed_at) FROM register_lines) > first + INTERVAL 14 DAY),
+g AS (SELECT *, coalesce(lag(line_no) OVER (PARTITION BY source_file ORDER BY line_no), 0) AS before FROM n)
+SELECT source_file, first AS first_landed_at, before + 1 AS missing_from, line_no - 1 AS missing_to FROM g WHERE line_no > before + 1
+"""

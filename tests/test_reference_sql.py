@@ -112,6 +112,8 @@ CASES = {
     "stream_gender_share": (streams.stream_gender_share, table_rules.LINES_GENDER_SHARE_SQL),
     "stream_origin_histogram": (streams.stream_origin_histogram, table_rules.LINES_ORIGIN_HISTOGRAM_SQL),
     "stream_origin_count_by_window": (streams.stream_origin_count_by_window, streams.HOURLY_ORIGIN_COUNT_SQL),
+    "stream_resent_lines": (streams.stream_resent_lines, streams.RESENT_LINES_SQL),
+    "stream_incomplete_registers": (streams.stream_incomplete_registers, streams.INCOMPLETE_REGISTERS_SQL),
     "stream_first_seen_origins": (streams.stream_first_seen_origins, streams.FIRST_SEEN_ORIGINS_SQL),
 }
 
