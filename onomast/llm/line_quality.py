@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onomast.llm.labelled_sample import labelled_texts, not_held_out
-from onomast.llm.textblocks import WHITE_SPACE, SpanHasher, TextBlock, byte_set, text_blocks, words
+from onomast.llm.staging import staged
+from onomast.llm.textblocks import BLOCK_BYTES, WHITE_SPACE, SpanHasher, TextBlock, byte_set, text_blocks, words
 from onomast.sources.tables import read_table
 
 TRAINING_TEXTS = 5000
-#: Lines of a training text that are learned from, in a row. With the number of texts, this bounds what the driver gathers.
-TRAINING_LINES = 1000
+#: Lines that are learned from as one chain; a text with more gives several. And lines that one task trains on, about.
+CHAIN_LINES = 1000
+SHARD_LINES = 200_000
+#: Texts with more lines than this are scored in slices side by side.
+LONG_CHAIN = 4096
 THRESHOLD = 0.3
 
 _SEPARATORS = byte_set(WHITE_SPACE)
@@ -37,14 +40,36 @@ _KINDS[_SEPARATORS] = 0
 
 @dataclass
 class Lines:
-    """Lines of a block of texts: features (lines, features), length in bytes, and the first line of each row."""
+    """Lines of a block of texts: each line's own features, its length in bytes, and the first line of each row."""
 
-    features: np.ndarray
+    own: np.ndarray
     length: np.ndarray
     first: np.ndarray
 
+    def features(self) -> np.ndarray:
+        """Own features, their squares, those of the lines before and after in the same text, and a constant."""
+        before, after = np.zeros_like(self.own), np.zeros_like(self.own)
+        before[1:], after[:-1] = self.own[:-1], self.own[1:]
+        before[self.first[:-1]] = 0
+        after[self.first[1:] - 1] = 0
+        return np.concatenate([self.own, self.own**2, before, after, np.ones((len(self.own), 1))], axis=1)
 
-def line_features(block: TextBlock) -> Lines:
+
+def whole_lines(block: TextBlock, max_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """A block as it is, or one long text in slices that end with a line.
+
+    A line of more than ``max_bytes`` counts as several.
+    """
+    start, size = 0, len(block.data)
+    while size - start > max_bytes:
+        breaks = np.flatnonzero(block.data[start : start + max_bytes] == 10)
+        end = start + (int(breaks[-1]) if len(breaks) else max_bytes)
+        yield TextBlock(block.first_row, block.data[start:end], np.array([0, end - start]))
+        start = end + bool(len(breaks))
+    yield TextBlock(block.first_row, block.data[start:], block.offsets if not start else np.array([0, size - start]))
+
+
+def describe_lines(block: TextBlock) -> Lines:
     """Describe every line; a text has one line more than line feeds, and an empty text one empty line."""
     breaks = np.flatnonzero(block.data == 10)
     row_of_break = np.searchsorted(block.offsets, breaks, "right") - 1
@@ -84,14 +109,7 @@ def line_features(block: TextBlock) -> Lines:
         ],
         axis=1,
     ).astype(np.float64)
-    inner = np.ones(count, bool)
-    inner[first[:-1]] = False
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:] = own[:-1]
-    before[~inner] = 0
-    after[:-1] = own[1:]
-    after[first[1:] - 1] = 0
-    return Lines(np.concatenate([own, own**2, before, after, np.ones((count, 1))], axis=1), ends - starts, first)
+    return Lines(own, ends - starts, first)
 
 
 def _chains(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,8 +128,8 @@ def _chains(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start = stop
 
 
-def _marginals(scores: np.ndarray, steps: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over chains of (bad, good) scores: P(good) by line, and the expected counts of transitions."""
+def _marginals(scores: np.ndarray, steps: np.ndarray, filled: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over chains of (bad, good) scores: P(good) by line, and the expected transitions, by chain weight."""
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(steps)
     n, length, _ = emit.shape
@@ -126,12 +144,48 @@ def _marginals(scores: np.ndarray, steps: np.ndarray, filled: np.ndarray) -> tup
         now = ahead @ step.T
         both = forward[:, t, :, None] * step * ahead[:, None, :]
         both = both / both.sum(axis=(1, 2), keepdims=True)
-        pairs += both[filled[:, t + 1]].sum(axis=0)
+        pairs += np.einsum("nab,n->ab", both, filled[:, t + 1] * weight)
         backward[:, t] = np.where(filled[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
     good = forward * backward
     return good[:, :, 1] / good.sum(axis=2), pairs
 
 
+def _long_marginals(score: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """P(good) of every line of one long chain.
+
+    The chain is cut into slices that advance side by side. A first pass multiplies each slice's transitions, which gives
+    the messages that arrive at its ends; a second one takes them through the slice.
+    """
+    size = int(np.ceil(np.sqrt(len(score))))
+    slices = -(-len(score) // size)
+    emit = np.ones((slices * size, 2))
+    emit[: len(score), 0], emit[: len(score), 1] = np.exp(-np.maximum(score, 0)), np.exp(np.minimum(score, 0))
+    move = np.exp(steps)[None] * emit[:, None, :]
+    move[0] = emit[0] / 2
+    move[len(score) :] = np.eye(2)
+    move = move.reshape(slices, size, 2, 2).transpose(1, 0, 2, 3)
+    whole = np.broadcast_to(np.eye(2), (slices, 2, 2))
+    for now in move:
+        whole = whole @ now
+        whole = whole / whole.sum(axis=(1, 2), keepdims=True)
+    forward, backward = np.ones((slices, 2)), np.ones((slices, 2))
+    for i in range(1, slices):
+        forward[i] = forward[i - 1] @ whole[i - 1]
+        forward[i] /= forward[i].sum()
+        backward[-i - 1] = whole[-i] @ backward[-i]
+        backward[-i - 1] /= backward[-i - 1].sum()
+    reached = np.empty((size, slices, 2))
+    for t, now in enumerate(move):
+        forward = np.einsum("na,nab->nb", forward, now)
+        forward = reached[t] = forward / forward.sum(axis=1, keepdims=True)
+    for t in range(size - 1, -1, -1):
+        reached[t] *= backward
+        backward = np.einsum("nab,nb->na", move[t], backward)
+        backward = backward / backward.sum(axis=1, keepdims=True)
+    good = reached[:, :, 1] / reached.sum(axis=2)
+    return good.T.ravel()[: len(score)]
+
+
 @dataclass
 class LineModel:
     """Weights of the features for a good line, and scores of the transitions between bad (0) and good (1) lines."""
@@ -139,42 +193,62 @@ class LineModel:
     weights: np.ndarray
     steps: np.ndarray
 
-    def good_lines(self, lines: Lines) -> np.ndarray:
-        """Probability of being good for every line."""
-        out = np.empty(len(lines.features))
-        score = lines.features @ self.weights
-        for place, filled in _chains(lines.first):
-            scores = np.stack([np.zeros(place.shape), score[place]], axis=2)
-            out[place[filled]] = _marginals(scores, self.steps, filled)[0][filled]
+    def line_scores(self, parts: Iterable[Lines]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score and length of every line of a block's parts, and the first line of each text.
+
+        Only these numbers are kept of a part. What a line adds to its neighbours' scores is worked out with its own, so it
+        also reaches over the end of a part.
+        """
+        own, squares, before, after = self.weights[:-1].reshape(4, -1)
+        kept = [
+            (lines.own @ own + lines.own**2 @ squares + self.weights[-1], lines.own @ before, lines.own @ after, lines.length, lines.first)
+            for lines in parts
+        ]
+        scores, to_next, to_previous, length = (np.concatenate([part[i] for part in kept]) for i in range(4))
+        first = kept[0][4] if len(kept) == 1 else np.array([0, len(scores)])
+        to_next[first[1:] - 1] = 0
+        to_previous[first[:-1]] = 0
+        scores[1:] += to_next[:-1]
+        scores[:-1] += to_previous[1:]
+        return scores, length, first
+
+    def good_lines(self, score: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Probability of being good for every line, by its score and the first line of each text."""
+        out = np.empty(len(score))
+        for place, filled in _chains(first):
+            if place.shape[1] > LONG_CHAIN:
+                for lines, own in zip(place, filled, strict=True):
+                    out[lines[own]] = _long_marginals(score[lines[own]], self.steps)
+            else:
+                scores = np.stack([np.zeros(place.shape), score[place]], axis=2)
+                out[place[filled]] = _marginals(scores, self.steps, filled)[0][filled]
         return out
 
 
-def train(lines: Lines, labels: np.ndarray, rounds: int = 150, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
-    """Fit the field by gradient ascent (Adam) on the likelihood of the lines' labels, every text counting alike.
+def train(features: np.ndarray, first: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 150, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
+    """Fit the field by gradient ascent (Adam) on the weighted likelihood of the lines' labels.
 
-    A line of a text has the label of the text.
+    Chain ``i`` has the lines from ``first[i]`` on; all of them have its label and its weight.
     """
-    counts = np.diff(lines.first)
-    label = np.repeat(labels, counts).astype(float)
-    weight = np.repeat(1 / counts, counts)
-    model = LineModel(np.zeros(lines.features.shape[1]), np.zeros((2, 2)))
-    chains = list(_chains(lines.first))
-    seen = np.zeros((2, 2))
-    same = counts - 1
-    seen[0, 0], seen[1, 1] = same[labels == 0].sum(), same[labels == 1].sum()
+    counts = np.diff(first)
+    label, weight = np.repeat(labels, counts).astype(float), np.repeat(weights, counts)
+    model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
+    # Chains come in groups of similar length; the line in their first place tells which ones they are.
+    chains = [(place, filled, weight[place[:, 0]]) for place, filled in _chains(first)]
+    seen = np.diag([((counts - 1) * weights)[labels == v].sum() for v in (0, 1)])
     parameters = [model.weights, model.steps]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     for step in range(1, rounds + 1):
-        score = lines.features @ model.weights
+        score = features @ model.weights
         good, pairs = np.empty(len(score)), np.zeros((2, 2))
-        for place, filled in chains:
+        for place, filled, own in chains:
             scores = np.stack([np.zeros(place.shape), score[place]], axis=2)
-            marginal, expected = _marginals(scores, model.steps, filled)
+            marginal, expected = _marginals(scores, model.steps, filled, own)
             good[place[filled]] = marginal[filled]
             pairs += expected
         gradients = [
-            lines.features.T @ ((label - good) * weight) / len(labels) - decay * model.weights,
-            (seen - pairs) / max(same.sum(), 1) - 0.1 * model.steps,
+            features.T @ ((label - good) * weight) / weight.sum() - decay * model.weights,
+            (seen - pairs) / weight.sum() - 0.1 * model.steps,
         ]
         for p, g, (mean, square) in zip(parameters, gradients, moments, strict=True):
             mean += 0.1 * (g - mean)
@@ -183,31 +257,47 @@ def train(lines: Lines, labels: np.ndarray, rounds: int = 150, rate: float = 0.1
     return model
 
 
-def _line_table(batches: Iterable[pa.RecordBatch], max_lines: int) -> Iterator[pa.RecordBatch]:
+def _line_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of all lines of the texts, in chains of up to ``CHAIN_LINES``."""
     for batch in batches:
-        for block in text_blocks(batch.column(2)):
-            lines = line_features(block)
-            rows = slice(block.first_row, block.first_row + block.rows)
-            starts = lines.first[:-1] + np.maximum(np.diff(lines.first) - max_lines, 0) // 2
-            packed = [lines.features[a : min(a + max_lines, b)].astype(np.float32).tobytes() for a, b in zip(starts, lines.first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], pa.array(packed, pa.binary())], ["id", "label", "lines"])
-
-
-def fit_line_quality(labelled: DataFrame, max_lines: int = TRAINING_LINES) -> LineModel:
-    """Train on the rows (id, label, text). Their line features are gathered on the driver, so the rows must be few.
-
-    Of a text with more than ``max_lines`` lines, those in the middle are used. Without any row, every line is as
-    likely good as bad, so every score is 0.5.
+        for block in text_blocks(batch.column("text")):
+            chains = []
+            for part in whole_lines(block):
+                lines = describe_lines(part)
+                features = lines.features().astype(np.float32)
+                for row, (a, b) in enumerate(zip(lines.first, lines.first[1:], strict=False)):
+                    chains += [(row, features[i : min(i + CHAIN_LINES, b)]) for i in range(a, b, CHAIN_LINES)]
+            row, sizes = np.array([row for row, _ in chains]), np.array([len(f) for _, f in chains])
+            weights = 1 / np.bincount(row, sizes)[row]
+            known = [batch.column(name).take(pa.array(row + block.first_row)) for name in ("id", "label")]
+            packed = pa.array([f.tobytes() for _, f in chains], pa.binary())
+            yield pa.RecordBatch.from_arrays([*known, pa.array(weights), pa.array(sizes), packed], ["id", "label", "weight", "n_lines", "lines"])
+
+
+def _train_shard(chains: pa.Table) -> pa.Table:
+    chains = chains.sort_by([("id", "ascending"), ("lines", "ascending")])
+    features = np.frombuffer(b"".join(chains["lines"].to_pylist()), np.float32).reshape(chains["n_lines"].to_numpy().sum(), -1)
+    first = np.append(0, np.cumsum(chains["n_lines"].to_numpy()))
+    model = train(features.astype(np.float64), first, chains["label"].to_numpy(), chains["weight"].to_numpy())
+    return pa.table({"weights": [model.weights], "steps": [model.steps.ravel()]})
+
+
+def fit_line_quality(labelled: DataFrame) -> LineModel:
+    """Train on all lines of the rows (id, label, text), every text counting alike.
+
+    The lines' features are dealt to shards of about ``SHARD_LINES`` lines. Each trains by itself, and the models are
+    averaged; the driver only gets these. Without any row, every line is as likely good as bad, so every score is 0.5.
     """
     kind = labelled.schema["id"].dataType.simpleString()
-    table = labelled.select("id", "label", "text").mapInArrow(partial(_line_table, max_lines=max_lines), f"id {kind}, label int, lines binary")
-    rows = table.orderBy("id").collect()
-    width = len(line_features(next(text_blocks(pa.array(["x"])))).features[0])
-    if not rows:
+    schema = f"id {kind}, label int, weight double, n_lines long, lines binary"
+    chains = staged(labelled.select("id", "label", "text").mapInArrow(_line_chains, schema), "line-features")
+    shards = (chains.agg(F.sum("n_lines")).first()[0] or 0) // SHARD_LINES + 1
+    dealt = chains.groupBy(F.pmod(F.xxhash64("id", "lines"), F.lit(shards)).alias("shard"))
+    models = dealt.applyInArrow(_train_shard, "weights array<double>, steps array<double>").collect()
+    if not models:
+        width = describe_lines(next(text_blocks(pa.array(["x"])))).features().shape[1]
         return LineModel(np.zeros(width), np.zeros((2, 2)))
-    features = [np.frombuffer(r.lines, np.float32).reshape(-1, width) for r in rows]
-    first = np.concatenate([[0], np.cumsum([len(f) for f in features])])
-    return train(Lines(np.concatenate(features).astype(np.float64), np.zeros(0), first), np.array([r.label for r in rows]))
+    return LineModel(np.mean([m.weights for m in models], axis=0), np.mean([m.steps for m in models], axis=0).reshape(2, 2))
 
 
 def score_quality(documents: DataFrame, model: LineModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -219,10 +309,10 @@ def score_quality(documents: DataFrame, model: LineModel, id_column: str = "doc_
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                lines = line_features(block)
-                good, length = model.good_lines(lines), np.maximum(lines.length, 1)
-                score = np.add.reduceat(good * length, lines.first[:-1]) / np.add.reduceat(length, lines.first[:-1])
-                by_line = pa.ListArray.from_arrays(pa.array(lines.first, pa.int32()), pa.array(good.astype(np.float32)))
+                scores, length, first = model.line_scores(map(describe_lines, whole_lines(block)))
+                good, length = model.good_lines(scores, first), np.maximum(length, 1)
+                score = np.add.reduceat(good * length, first[:-1]) / np.add.reduceat(length, first[:-1])
+                by_line = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(good.astype(np.float32)))
                 ids = batch.column(0)[block.first_row : block.first_row + block.rows]
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.clip(score, 0, 1)), by_line], ["id", "score", "good_lines"])
 

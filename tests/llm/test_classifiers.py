@@ -1,10 +1,12 @@
 """Held-out accuracy of the classifiers on labelled documents, and defined results on odd texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from onomast.llm import byte_conv_language, line_quality, toxicity
+from onomast.llm.textblocks import text_blocks
 from tests.llm.support import data_folder, frame, odd_texts
 
 
@@ -73,15 +75,26 @@ def test_results_without_any_labelled_text(spark, odd):
         assert {round(r.score, 9) for r in scored.collect()} == {0.5}
 
 
-def test_quality_learns_from_the_middle_of_long_texts(spark):
-    # texts made up for the test
-    texts = [(i, i % 2, "\n".join(["top"] * 20 + [["RUDE!! ###", "calm words in lines"][i % 2]] * 3 + ["end"] * 20)) for i in range(40)]
+def test_quality_learns_from_all_lines_of_long_texts(spark):
+    # texts made up for the test; what tells them apart comes after more lines than one chain has
+    texts = [(i, i % 2, "\n".join(["top"] * 1500 + [["RUDE!! ###", "calm words in lines"][i % 2]] * 1500)) for i in range(20)]
     labelled = spark.createDataFrame(texts, "id int, label int, text string")
-    new = spark.createDataFrame([(0, "RUDE!! ###"), (1, "calm words in lines")], "doc_id int, text string")
-    scores = dict(line_quality.score_quality(new, line_quality.fit_line_quality(labelled, max_lines=3)).select("doc_id", "score").collect())
+    new = spark.createDataFrame([(0, "\n".join(["RUDE!! ###"] * 9)), (1, "\n".join(["calm words in lines"] * 9))], "doc_id int, text string")
+    scores = dict(line_quality.score_quality(new, line_quality.fit_line_quality(labelled)).select("doc_id", "score").collect())
     assert scores[0] < 0.2 and scores[1] > 0.8
 
 
+def test_long_texts_are_scored_in_slices_like_short_ones():
+    rng = np.random.default_rng(3)
+    score, steps = rng.normal(0, 3, 5000), rng.normal(size=(2, 2))
+    chain = np.stack([np.zeros((1, 5000)), score[None]], axis=2)
+    assert np.allclose(line_quality._marginals(chain, steps, np.ones((1, 5000), bool))[0][0], line_quality._long_marginals(score, steps))
+    model = line_quality.LineModel(rng.normal(size=49), steps)
+    block = next(text_blocks(pa.array(["\n".join(["Some, words!", "", "1 2 3", "x" * 30][i % 4] for i in rng.integers(0, 4, 400)) + "\n"])))
+    whole, parts = (model.line_scores(map(line_quality.describe_lines, line_quality.whole_lines(block, size))) for size in (1 << 20, 64))
+    assert all(np.allclose(a, b) for a, b in zip(whole, parts, strict=True)) and len(whole[0]) == 401
+
+
 def test_forward_backward_matches_all_labelings():
     """Marginals of a short chain, against the sum over every sequence of labels."""
     rng = np.random.default_rng(8)
