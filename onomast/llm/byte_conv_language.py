@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm.labelled_sample import not_held_out, smallest_hashes
+from onomast.llm.labelled_sample import not_held_out
 from onomast.llm.textblocks import TextBlock, text_blocks
 from onomast.sources.tables import read_table
 
@@ -130,15 +130,26 @@ def _has_letter(text: bytes) -> bool:
 
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", max_windows: int = TRAINING_WINDOWS) -> ByteConvNet:
-    """Train on one window from up to ``max_windows`` labelled texts, those with the smallest hash of the id.
+    """Train on up to ``max_windows`` windows of the labelled texts.
 
-    The window lies anywhere in the text. Some are shortened, so that short texts are known too. Without any labelled text
-    the network knows no language: it answers null.
+    The sample is drawn from the windows of all these texts, by a hash of the id and the window's number, so any part of any
+    text can be in it. Only windows are put in order, never texts. Some are shortened, so that short texts are known too.
+    Without any labelled text the network knows no language: it answers null.
     """
-    place = F.pmod(F.xxhash64(F.col(id_column), F.lit("place")), F.greatest(F.length(text_column) - WINDOW // 2, F.lit(1)))
-    window = F.substring(F.col(text_column), (place + 1).cast("int"), F.lit(WINDOW)).alias("window")
-    sample = smallest_hashes(labelled.where(F.col(language_column).isNotNull()), F.col(id_column), max_windows)
-    rows = sample.select(F.col(language_column).alias("language"), window).where(F.col("window").rlike(r"\p{L}")).collect()
+    texts = labelled.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
+    texts = texts.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+    count = F.ceil(F.length("text") / WINDOW)
+    total = texts.agg(F.sum(count)).first()[0] or 1
+    limit = int(min(1.5 * max_windows / total, 1) * (1 << 32))
+
+    def order(number: Column) -> Column:
+        return F.pmod(F.xxhash64("id", number), F.lit(1 << 32))
+
+    drawn = F.filter(F.sequence(F.lit(1), count), lambda number: order(number) < limit)
+    windows = texts.select("id", "language", "text", F.explode(drawn).alias("number"))
+    window = F.substring("text", ((F.col("number") - 1) * WINDOW + 1).cast("int"), F.lit(WINDOW))
+    sample = windows.select("id", "number", "language", window.alias("window"), order(F.col("number")).alias("order"))
+    rows = sample.where(F.col("window").rlike(r"\p{L}")).orderBy("order", "id", "number").limit(max_windows).collect()
     languages = sorted({r.language for r in rows}) or [None]
     windows = np.zeros((len(rows), WINDOW), np.uint8)
     for i, r in enumerate(rows):
