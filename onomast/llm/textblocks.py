@@ -139,17 +139,20 @@ class SpanHasher:
 
         Texts are read ``max_bytes`` at a time, so a very long one costs no more than its hashes, also without any separator.
         """
-        hashes, counts = [np.zeros(0, np.uint64)], []
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for block in text_blocks(column, max_bytes):
-            if len(block.data) <= max_bytes:
-                found = words(block, separators)
-                hashes.append(self.symbols(self.codes[block.data], found.starts, found.ends))
-                counts.append(np.diff(found.first))
-            else:
-                slices = list(self._word_slices(block.data, separators, max_bytes))
-                hashes += slices
-                counts.append([sum(map(len, slices))])
-        return mix(np.concatenate(hashes)), np.append(0, np.cumsum(np.concatenate([*counts, np.zeros(0, np.int64)]))).astype(np.int64)
+            found, first = self.block_words(block, separators, max_bytes)
+            hashes.append(found)
+            counts.append(np.diff(first))
+        return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+    def block_words(self, block: TextBlock, separators: np.ndarray, max_bytes: int = BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one block."""
+        if len(block.data) <= max_bytes:
+            found = words(block, separators)
+            return self.bytes(block.data, found.starts, found.ends), found.first
+        hashes = mix(np.concatenate(list(self._word_slices(block.data, separators, max_bytes))))
+        return hashes, np.array([0, len(hashes)])
 
     def _word_slices(self, data: np.ndarray, separators: np.ndarray, max_bytes: int) -> Iterator[np.ndarray]:
         """Hashes of the words of one long text; a word that goes on in the next slice is carried over."""

@@ -1,7 +1,7 @@
 """Toxicity scores by logistic regression on hashed word n-grams and skip-grams, trained with FTRL-proximal.
 
 Every feature has its own learning rate, and the L1 term keeps most weights at exactly zero, so the model is a
-short list of weights that is sent to every task. Labelled texts are dealt to a fixed number of shards; each
+short list of weights that is sent to every task. Labelled texts are dealt to shards of bounded size; each
 shard trains by itself, and the weights are averaged.
 """
 
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onomast.llm.labelled_sample import labelled_texts, not_held_out
-from onomast.llm.textblocks import SpanHasher, TextBlock, byte_set, mix, text_blocks, words
+from onomast.llm.textblocks import SpanHasher, TextBlock, byte_set, mix, text_blocks
 from onomast.sources.tables import read_table
 
 FEATURE_BITS = 20
 TRAINING_TEXTS = 20_000
-SHARDS = 4
+#: A shard holds up to about this many bytes of text; there are at least ``SHARDS``.
+SHARDS, SHARD_BYTES = 4, 32 << 20
 EPOCHS = 4
 ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 1.0
 THRESHOLD = 0.3
@@ -36,8 +37,8 @@ def features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
     Feature 0 is not used by any of them. Repeats are kept.
     """
-    found = words(block, _SEPARATORS)
-    hashes, row = _HASHER.bytes(block.data, found.starts, found.ends), found.row_of_word()
+    hashes, first = _HASHER.block_words(block, _SEPARATORS)
+    row = np.repeat(np.arange(block.rows), np.diff(first))
     rows, values = [row], [hashes]
     for gap in (1, 2):
         same = row[gap:] == row[:-gap]
@@ -82,9 +83,11 @@ def fit_toxicity(labelled: DataFrame) -> np.ndarray:
     At most ``2 ** FEATURE_BITS`` weights reach the driver, and most are zero and stay out. Without any row all are
     zero, so every score is 0.5.
     """
-    shards = labelled.withColumn("shard", F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(SHARDS)))
-    parts = shards.groupBy("shard").applyInArrow(_train_shard, "feature int, weight double")
-    mean = parts.groupBy("feature").agg((F.sum("weight") / SHARDS).alias("weight")).toPandas()
+    size = labelled.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shards = max(SHARDS, -(-size // SHARD_BYTES))
+    dealt = labelled.withColumn("shard", F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(shards)))
+    parts = dealt.groupBy("shard").applyInArrow(_train_shard, "feature int, weight double")
+    mean = parts.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toPandas()
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[mean["feature"]] = mean["weight"]
     return weights
