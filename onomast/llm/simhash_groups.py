@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from onomast.llm.link_groups import link_groups
 from onomast.llm.staging import staged
-from onomast.llm.textblocks import WHITE_SPACE, TextBlock, byte_set, text_blocks, words
+from onomast.llm.textblocks import BLOCK_BYTES, WHITE_SPACE, TextBlock, byte_set, text_blocks, words
 from onomast.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -46,14 +46,46 @@ _LOW_BITS = np.uint64(0x5555555555555555)
 _ONE = np.uint64(1)
 
 
-def _block_fingerprints(block: TextBlock, shingle_words: int) -> np.ndarray:
+def _slices(block: TextBlock, shingle_words: int, max_bytes: int) -> Iterator[TextBlock]:
+    """A block as it is, or one long text in slices that each begin with the last words of the one before.
+
+    So every shingle lies within exactly one slice. A slice grows until it has a shingle to spare.
+    """
+    start, size, reach, cut = 0, len(block.data), max_bytes, False
+    while size - start > reach:
+        part = block.data[start : start + reach]
+        found = words(TextBlock(0, part, np.array([0, len(part)])), _SEPARATORS)
+        whole = found.ends < len(part)  # the last word may go on
+        if whole.sum() > shingle_words:
+            yield TextBlock(0, part[: found.ends[whole][-1]], np.array([0, found.ends[whole][-1]]))
+            start += int(found.starts[whole][1 - shingle_words]) if shingle_words > 1 else int(found.ends[whole][-1])
+            reach, cut = max_bytes, True
+        elif whole.any() or len(found.starts):
+            reach *= 2
+        else:
+            start += reach
+    last = TextBlock(0, block.data[start:], np.array([0, size - start]) if start else block.offsets)
+    if not cut or len(words(last, _SEPARATORS).starts) >= shingle_words:
+        yield last
+
+
+def _block_fingerprints(block: TextBlock, shingle_words: int, max_bytes: int = BLOCK_BYTES) -> np.ndarray:
     """One fingerprint per row: a bit is set if it is set in more than half of the shingle hashes."""
+    bits, shingles = np.zeros((block.rows, 64), np.int64), np.zeros(block.rows, np.int64)
+    for part in _slices(block, shingle_words, max_bytes):
+        rows, part_bits, part_shingles = _bit_counts(part, shingle_words)
+        bits[rows] += part_bits
+        shingles[rows] += part_shingles
+    return np.packbits(2 * bits > shingles[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def _bit_counts(block: TextBlock, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that have words, how often each bit is set in their shingle hashes, and the number of shingles."""
     found = words(block, _SEPARATORS)
     counts = np.diff(found.first)
-    out = np.zeros(block.rows, np.uint64)
     filled = np.flatnonzero(counts)
     if not len(filled):
-        return out
+        return filled, np.zeros((0, 64), np.int64), filled
     # Keep the words and one space after each, so that a shingle is a slice.
     inside = ~_SEPARATORS[block.data]
     keep = inside.copy()
@@ -68,9 +100,7 @@ def _block_fingerprints(block: TextBlock, shingle_words: int) -> np.ndarray:
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(text[a:b], HASH_SEED) for a, b in zip(begins, ends, strict=True)), np.uint64, len(heads))
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * np.add.reduceat(bits, first, axis=0, dtype=np.int64) > shingles[:, None]
-    out[filled] = np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
-    return out
+    return filled, np.add.reduceat(bits, first, axis=0, dtype=np.int64), shingles
 
 
 def simhash_fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

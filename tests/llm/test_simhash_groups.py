@@ -4,11 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from onomast.llm.simhash_groups import fingerprint_links, groups_per_grid, simhash_groups
+from onomast.llm import simhash_groups as module
 from onomast.llm.link_groups import link_groups
+from onomast.llm.simhash_groups import fingerprint_links, groups_per_grid, simhash_groups
+from onomast.llm.textblocks import text_blocks
 from tests.llm.support import frame, odd_texts
 
 
@@ -62,3 +65,13 @@ def test_links_of_a_dense_cloud_and_a_chain(spark, cell_block, equal):
     links = fingerprint_links(spark.createDataFrame(list(numbered.items()), "node long, fingerprint long"), cell_block=cell_block, equal=equal)
     got = {r.node: r.to for r in link_groups(links).collect()}
     assert {i: got.get(i, i) for i in numbered} == groups(numbered)
+
+
+@pytest.mark.parametrize("shingle_words", [1, 4])
+def test_long_texts_are_hashed_in_slices(shingle_words):
+    rng = random.Random(7)
+    texts = [" ".join("x" * rng.choice([1, 2, 3, 90]) + str(rng.randrange(9)) for _ in range(n)) + end for n in (1, 3, 4, 5, 200) for end in ("", "  \n" * 40)]
+    for text in [*texts, " " * 300, "y" * 300, " " * 100 + "a b c d e f"]:
+        block = next(text_blocks(pa.array([text])))
+        prints = {int(module._block_fingerprints(block, shingle_words, size)[0]) for size in (8, 33, 64, 1 << 20)}
+        assert len(prints) == 1, text
