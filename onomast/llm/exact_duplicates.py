@@ -136,20 +136,22 @@ def exact_duplicates(
         F.col(id_column).alias("id"), F.coalesce(F.length(text), F.lit(0)).alias("raw_chars"), single_spaced(text).alias("text")
     )
     marks = staged(fingerprints(texts, chunk_chars), "text-fingerprints")
+    # The groups are written before they are joined, so that Spark can split a group that holds very many documents.
     groups = marks.groupBy("n_bytes", *LANES).agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    members = marks.join(groups.where("group_size > 1"), ["n_bytes", *LANES]).select("id", "n_bytes", "keep_id", "group_size")
-    placed = marks.select("id").join(members.select("id", "keep_id"), "id", "left")
+    groups = staged(groups.where("group_size > 1"), "copy-groups")
+    members = marks.join(groups, ["n_bytes", *LANES]).select("id", "n_bytes", "keep_id", "group_size")
     strays = staged(_differing(texts, members, chunk_chars), "fingerprint-collisions")
+    placed = marks.join(groups, ["n_bytes", *LANES], "left").select(
+        "id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )
     if not strays.isEmpty():
-        # Equal fingerprints of different texts: these few are grouped by their content.
+        # Equal fingerprints of different texts: these few are grouped by their content, and all groups are counted again.
         contents = texts.join(strays, "id", "left_semi")
         moved = contents.join(contents.groupBy("text").agg(F.min("id").alias("moved_to")), "text").select("id", "moved_to")
-        placed = placed.join(moved, "id", "left").withColumn("keep_id", F.coalesce("moved_to", "keep_id")).drop("moved_to")
-    placed = placed.withColumn("keep_id", F.coalesce("keep_id", "id"))
-    sizes = placed.groupBy("keep_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return placed.join(sizes, "keep_id").select(
-        F.col("id").alias(id_column), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept")
-    )
+        placed = placed.join(moved, "id", "left").select("id", F.coalesce("moved_to", "keep_id").alias("keep_id"))
+        sizes = staged(placed.groupBy("keep_id").agg(F.count(F.lit(1)).alias("group_size")), "copy-groups")
+        placed = placed.join(sizes, "keep_id")
+    return placed.select(F.col("id").alias(id_column), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every step replaces links by links to the smallest id in reach, so each connected group shrinks to a star around its
 smallest id after a number of rounds that grows with the logarithm of its size. Each round is staged in the
-shared folder. No group is gathered in one place.
+shared folder. No group is gathered in one place: the smallest neighbours are written before they are joined, so that Spark
+can split the links of an id that has very many.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of an id to the smallest id among the id and its neighbours."""
     both = links.select("node", "to").unionAll(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
     smallest = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
+    smallest = staged(smallest, "smallest-links")
     return both.where("to > node").join(smallest, "node").select(F.col("to").alias("node"), F.col("low").alias("to")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link an id and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("to").alias("low"))
+    smallest = staged(links.groupBy("node").agg(F.min("to").alias("low")), "smallest-links")
     moved = links.join(smallest, "node").where("to != low").select(F.col("to").alias("node"), F.col("low").alias("to"))
     return moved.unionAll(smallest.select("node", F.col("low").alias("to"))).distinct()
 
