@@ -28,7 +28,9 @@ NEW_WORDS = 0.9
 #: Tokens of the texts of one block, n-grams of one list, and n-grams that one task adds up, all approximate.
 BLOCK_TOKENS = 1 << 20
 LIST_TOKENS = 1 << 20
-SHARE_NGRAMS = 1 << 22
+SHARE_NGRAMS = 1 << 20
+#: Tokens whose weights are laid out for the walk at a time.
+WALKED_TOKENS = 1 << 14
 
 START, END = 1, 2
 _SEPARATORS = byte_set(WHITE_SPACE)
@@ -132,20 +134,21 @@ def automaton(counts: np.ndarray, contexts: np.ndarray, unseen: float, total: fl
     return np.array(arcs), np.array(failures)
 
 
-def walk(begins: np.ndarray, arcs: np.ndarray, failures: np.ndarray, state: int) -> tuple[list[float], int]:
+def walk(begins: np.ndarray, arcs: np.ndarray, failures: np.ndarray, state: int) -> tuple[np.ndarray, int]:
     """Log10 probability of each token, carrying the state: how many words of the text so far it stands for."""
-    steps, longest = [], len(arcs) - 1
-    for begin, arc, failure in zip(begins.tolist(), arcs.T.tolist(), failures.T.tolist(), strict=True):
-        if begin:
-            steps.append(0.0)
-            state = min(1, longest)
-            continue
-        weight = 0.0
-        while arc[state] != arc[state]:
-            weight += failure[state]
-            state -= 1
-        steps.append(weight + arc[state])
-        state = min(state + 1, longest)
+    steps, longest = np.zeros(len(begins)), len(arcs) - 1
+    for start in range(0, len(begins), WALKED_TOKENS):
+        part = slice(start, start + WALKED_TOKENS)
+        for i, (begin, arc, failure) in enumerate(zip(begins[part].tolist(), arcs[:, part].T.tolist(), failures[:, part].T.tolist(), strict=True), start):
+            if begin:
+                state = min(1, longest)
+                continue
+            weight = 0.0
+            while arc[state] != arc[state]:
+                weight += failure[state]
+                state -= 1
+            steps[i] = weight + arc[state]
+            state = min(state + 1, longest)
     return steps, state
 
 
