@@ -34,3 +34,9 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     kept = {r.doc_id: r.text for r in spark.read.parquet(f"{tmp_path}/cut-repeated-passages").collect()}
     assert kept[23] == "Fresh start" and all(kept[i] == prose[i] for i in range(20))
     assert set(seen["pack sequences"]) == set(kept)
+
+
+def test_passages_stage_keeps_the_number_of_rows_that_share_an_id(spark, tmp_path):
+    documents = frame(spark, ["some words of a text", "other words of a text"])
+    stage = dict(corpus_pipeline.STAGES)["cut repeated passages"]
+    assert sorted(r.doc_id for r in stage(spark, documents.unionAll(documents), str(tmp_path)).collect()) == [0, 0, 1, 1]
