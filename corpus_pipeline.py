@@ -34,19 +34,25 @@ def identify_language(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def drop_exact_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the smallest id stays; of repeated rows, one stays."""
+    """Of documents with equal texts, the one with the smallest id stays; of rows with the same id, one stays.
+
+    Documents without an id go.
+    """
     return _keep(documents, exact_duplicates(documents).where("kept")).dropDuplicates(["doc_id"])
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
+    """Of each group of near-duplicates, the document with the smallest id stays. Documents without an id go."""
     return _keep(documents, simhash_groups(documents).where("doc_id = component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Passages that an earlier document has too are cut; documents of which nothing is left go."""
+    """Passages that an earlier document has too are cut; documents of which nothing is left go, and those without an id.
+
+    Ids are expected to be unique, as the stages before leave them: rows that share an id get the text of one of them.
+    """
     cut = remove_repeated_passages(documents).where("n_removed = 0 OR n_removed < n_words")
-    texts = cut.select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars"))
+    texts = cut.select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars")).dropDuplicates(["doc_id"])
     return documents.drop("text", "n_chars").join(texts, "doc_id").select(documents.columns)
 
 
