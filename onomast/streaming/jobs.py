@@ -67,17 +67,17 @@ def start_first_delivery_load(
 ) -> StreamingQuery:
     """Load clean rows of each source file's earliest delivery; :func:`read_first_deliveries` gives them.
 
-    Deliveries can arrive in any order. ``files_dir`` has the earliest landing time of every source file by batch. A batch
-    adds its own and then loads the lines that landed no later than any delivery known so far. Rows that an even earlier
+    Deliveries can arrive in any order. ``files_dir`` keeps the earliest landing time of every source file as running totals. A
+    batch adds its own and then loads the lines that landed no later than any delivery known so far. Rows that an even earlier
     delivery overtakes stay in ``sink_dir`` with their landing time and are left out on reading. Both outputs go under the
     batch id, so a replayed batch rewrites exactly its own output.
     """
 
+    add_landings = FIRST_LANDINGS.write_batch(files_dir)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = batch.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
-        landed.write.mode("overwrite").parquet(f"{files_dir}/{BATCH_COLUMN}={batch_id}")
-        kept = _of_first_delivery(batch, spark.read.parquet(files_dir).where(F.col(BATCH_COLUMN) <= batch_id))
+        add_landings(batch, batch_id)
+        kept = _of_first_delivery(batch, FIRST_LANDINGS.read(batch.sparkSession, files_dir))
         rows = clean_rows(kept, keep=("line_id", "source_file", "line_no", "landed_at"))
         rows.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
 
@@ -86,13 +86,12 @@ def start_first_delivery_load(
 
 def _of_first_delivery(rows: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows that landed with their source file's earliest delivery in ``landed`` (source_file, first_landed_at)."""
-    first = landed.groupBy("source_file").agg(F.min("first_landed_at").alias("first_landed_at"))
-    return rows.join(first, "source_file").where(F.col("landed_at") == F.col("first_landed_at")).select(*rows.columns)
+    return rows.join(landed, "source_file").where(F.col("landed_at") == F.col("first_landed_at")).select(*rows.columns)
 
 
 def read_first_deliveries(spark: SparkSession, sink_dir: str, files_dir: str) -> DataFrame:
     """Clean rows of each source file's earliest delivery among all that :func:`start_first_delivery_load` has loaded."""
-    return _of_first_delivery(read_batches(spark, sink_dir), spark.read.parquet(files_dir)).drop("landed_at", BATCH_COLUMN)
+    return _of_first_delivery(read_batches(spark, sink_dir), FIRST_LANDINGS.read(spark, files_dir)).drop("landed_at", BATCH_COLUMN)
 
 
 def start_line_quarantine(
@@ -149,6 +148,10 @@ def _first_sightings(lines: DataFrame) -> DataFrame:
     return per_line.groupBy("origin").agg(F.min("arrival").alias("first"), F.count(F.lit(1)).alias("lines"))
 
 
+def _first_landings(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
+
+
 def _sum(name: str):
     return lambda: [F.sum(name).alias(name)]
 
@@ -157,6 +160,7 @@ ORIGIN_COUNTS = RunningTotals(("origin",), _origin_counts, _sum("quantity_origin
 GENDER_COUNTS = RunningTotals(("gender",), _gender_counts, _sum("n"))
 ORIGIN_HISTOGRAM = RunningTotals(("bucket",), _size_counts, _sum("nb_name"))
 HOURLY_ORIGIN_COUNTS = RunningTotals(("window_start", "window_end", "origin"), _hourly_counts, _sum("quantity_origin"))
+FIRST_LANDINGS = RunningTotals(("source_file",), _first_landings, lambda: [F.min("first_landed_at").alias("first_landed_at")])
 FIRST_SEEN_ORIGINS = RunningTotals(
     ("origin",), _first_sightings, lambda: [F.min("first").alias("first"), F.sum("lines").alias("lines")]
 )

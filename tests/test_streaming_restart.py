@@ -110,9 +110,27 @@ def test_totals_are_the_same_after_merging_and_replaying_batches(spark):
     # lines made up for the test
     for batch_id in (0, 1, 2, 3, 4, 4, 5):
         write(spark.createDataFrame([(f"x;f;latin,o{batch_id};1",)], "value string"), batch_id)
-    assert read_if_written(spark, f"{out}/merged").select("last_batch").distinct().count() == 2
-    got = dict(spark_rows(jobs.ORIGIN_COUNTS.read(spark, out)))
-    assert got == {"latin": 6, **{f"o{i}": 1 for i in range(6)}}
+    assert read_if_written(spark, f"{out}/merged").select("block").distinct().count() == 2
+    expected = {"latin": 6, **{f"o{i}": 1 for i in range(6)}}
+    assert dict(spark_rows(jobs.ORIGIN_COUNTS.read(spark, out))) == expected
+
+    # A merge that was cut off has no mark. It is left out on reading, and replaced when its batch runs again.
+    half_written = spark.createDataFrame([("latin", 1)], "origin string, quantity_origin long")
+    half_written.write.parquet(f"{out}/merged/block=3")
+    assert dict(spark_rows(jobs.ORIGIN_COUNTS.read(spark, out))) == expected
+    write(spark.createDataFrame([("x;f;latin;1",)], "value string"), 6)
+    assert dict(spark_rows(jobs.ORIGIN_COUNTS.read(spark, out))) == expected | {"latin": 7}
+
+
+def test_merged_totals_need_no_older_batches(spark):
+    out = fresh_path(spark, "first-landings")
+    write = jobs.FIRST_LANDINGS.write_batch(out, merge_every=2)
+    # landings made up for the test; the earliest one comes in the middle
+    for batch_id, day in enumerate((5, 3, 1, 4, 2)):
+        write(spark.sql(f"SELECT 'a' AS source_file, timestamp '2024-01-0{day}' AS landed_at"), batch_id)
+    totals = jobs.FIRST_LANDINGS.read(spark, out)
+    assert [r.first_landed_at.day for r in totals.collect()] == [1]
+    assert not any("block=0" in f or "block=1" in f for f in totals.inputFiles())
 
 
 @pytest.mark.parametrize(
