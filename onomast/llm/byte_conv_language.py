@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onomast.llm.labelled_sample import not_held_out
-from onomast.llm.textblocks import TextBlock, text_blocks
+from onomast.llm.textblocks import TextBlock, mix, text_blocks
 from onomast.sources.tables import read_table
 
 WINDOW = 192
@@ -110,25 +110,54 @@ def train(windows: np.ndarray, targets: np.ndarray, languages: list[str | None],
     return net
 
 
-def byte_windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that cover every byte of the texts, and the row of each; the last window of a text ends with it.
+def window_places(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows begin that cover every byte of the texts, the row of each and its number there, from 0 on.
 
-    A text shorter than a window is padded with zeros. An empty text has no window.
+    The last window of a text ends with it. An empty text has no window.
     """
     lengths = np.diff(block.offsets)
     counts = -(-lengths // WINDOW)
     row = np.repeat(np.arange(block.rows), counts)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = np.minimum(number * WINDOW, np.maximum(lengths[row] - WINDOW, 0))
-    place = (block.offsets[row] + start)[:, None] + np.arange(WINDOW)
+    return block.offsets[row] + np.minimum(number * WINDOW, np.maximum(lengths[row] - WINDOW, 0)), row, number
+
+
+def read_windows(block: TextBlock, start: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Bytes of the windows (windows, WINDOW); a text shorter than a window is padded with zeros."""
+    place = start[:, None] + np.arange(WINDOW)
     inside = place < block.offsets[row + 1][:, None]
-    return np.where(inside, block.data[np.minimum(place, max(len(block.data) - 1, 0))], 0).astype(np.uint8), row
+    return np.where(inside, block.data[np.minimum(place, len(block.data) - 1)], 0).astype(np.uint8)
 
 
 def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
+def _without_letters(block: TextBlock) -> np.ndarray:
+    """Which texts have no letter of any script."""
+    plain = np.zeros(block.rows, bool)
+    filled = np.diff(block.offsets) > 0
+    if filled.any():
+        folded = block.data | 0x20
+        plain[filled] = np.logical_or.reduceat((folded >= 97) & (folded <= 122), block.offsets[:-1][filled])
+    return np.array([not found and not _has_letter(block.text(i)) for i, found in enumerate(plain)], bool)
+
+
+def _draw_windows(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows (seed, language, text) to the windows with a letter whose hash is below ``limit``: draw, language, window."""
+    for batch in batches:
+        seeds = batch.column(0).to_numpy().view(np.uint64)
+        for block in text_blocks(batch.column(2)):
+            start, row, number = window_places(block)
+            draw = mix(seeds[block.first_row + row] + mix(number.astype(np.uint64) + np.uint64(1))) >> np.uint64(32)
+            drawn = np.flatnonzero(draw < limit)
+            windows = [w.tobytes().rstrip(b"\0") for w in read_windows(block, start[drawn], row[drawn])]
+            lettered = np.array([_has_letter(w) for w in windows], bool)
+            languages = batch.column(1).take(pa.array(block.first_row + row[drawn[lettered]]))
+            found = pa.array([w for w, kept in zip(windows, lettered, strict=True) if kept], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(draw[drawn[lettered]].astype(np.int64)), languages, found], ["draw", "language", "window"])
+
+
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", max_windows: int = TRAINING_WINDOWS) -> ByteConvNet:
     """Train on up to ``max_windows`` windows of the labelled texts.
 
@@ -137,23 +166,15 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     Without any labelled text the network knows no language: it answers null.
     """
     texts = labelled.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
-    texts = texts.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
-    count = F.ceil(F.length("text") / WINDOW)
-    total = texts.agg(F.sum(count)).first()[0] or 1
+    texts = texts.select(F.xxhash64(id_column).alias("seed"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+    total = texts.agg(F.sum(F.ceil(F.octet_length("text") / WINDOW))).first()[0] or 1
     limit = int(min(1.5 * max_windows / total, 1) * (1 << 32))
-
-    def order(number: Column) -> Column:
-        return F.pmod(F.xxhash64("id", number), F.lit(1 << 32))
-
-    drawn = F.filter(F.sequence(F.lit(1), count), lambda number: order(number) < limit)
-    windows = texts.select("id", "language", "text", F.explode(drawn).alias("number"))
-    window = F.substring("text", ((F.col("number") - 1) * WINDOW + 1).cast("int"), F.lit(WINDOW))
-    sample = windows.select("id", "number", "language", window.alias("window"), order(F.col("number")).alias("order"))
-    rows = sample.where(F.col("window").rlike(r"\p{L}")).orderBy("order", "id", "number").limit(max_windows).collect()
+    sample = texts.mapInArrow(lambda batches: _draw_windows(batches, limit), "draw long, language string, window binary")
+    rows = sample.orderBy("draw", "language", "window").limit(max_windows).collect()
     languages = sorted({r.language for r in rows}) or [None]
     windows = np.zeros((len(rows), WINDOW), np.uint8)
     for i, r in enumerate(rows):
-        taken = r.window.encode()[: WINDOW if i % 4 else 8 + i % 64]
+        taken = r.window[: WINDOW if i % 4 else 8 + i % 64]
         windows[i, : len(taken)] = np.frombuffer(taken, np.uint8)
     return train(windows, np.array([languages.index(r.language) for r in rows]), languages)
 
@@ -170,15 +191,13 @@ def identify_languages(documents: DataFrame, net: ByteConvNet, id_column: str =
         names = np.array([*net.languages, UNDETERMINED], object)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                windows, row = byte_windows(block)
+                start, row, _ = window_places(block)
                 sums = np.zeros((block.rows, len(net.languages)))
-                for start in range(0, len(windows), 256):
-                    part = slice(start, start + 256)
-                    np.add.at(sums, row[part], window_probabilities(net, tables, windows[part]))
+                for first in range(0, len(row), 256):
+                    part = slice(first, first + 256)
+                    np.add.at(sums, row[part], window_probabilities(net, tables, read_windows(block, start[part], row[part])))
                 means = sums / np.maximum(np.bincount(row, minlength=block.rows), 1)[:, None]
-                folded = block.data | 0x20
-                letters = np.concatenate([[0], np.cumsum((folded >= 97) & (folded <= 122))])[block.offsets]
-                blank = np.array([n == 0 and not _has_letter(block.text(i)) for i, n in enumerate(np.diff(letters))], bool)
+                blank = _without_letters(block)
                 best = np.where(blank, len(net.languages), means.argmax(axis=1))
                 score = np.where(blank | (net.languages == [None]), 0.0, means.max(axis=1))
                 ids = batch.column(0)[block.first_row : block.first_row + block.rows]

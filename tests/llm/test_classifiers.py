@@ -104,3 +104,72 @@ def test_forward_backward_matches_all_labelings():
         weight = np.exp(sum(scores[0, t, x] for t, x in enumerate(labels)) + sum(steps[a, b] for a, b in zip(labels, labels[1:], strict=False)))
         good, total = good + weight * np.array(labels), total + weight
     assert np.allclose(line_quality._marginals(scores, steps, np.ones((1, 5), bool))[0][0], good / total)
+
+
+def window_loss(net, windows, targets):
+    """Mean loss over windows, with every filter applied at every place by loops."""
+    total, scores = 0.0, []
+    for window, target in zip(windows, targets, strict=True):
+        embedded, pooled = net.embedding[window], []
+        for bank in net.filters:
+            responses = [sum(embedded[at + k] @ bank[k] for k in range(len(bank))) for at in range(len(window) - len(bank) + 1)]
+            pooled += np.max(responses, axis=0).tolist()
+        out = np.maximum(pooled, 0) @ net.weights + net.bias
+        scores.append(np.exp(out) / np.exp(out).sum())
+        total -= np.log(scores[-1][target])
+    return total / len(windows), np.array(scores)
+
+
+def test_network_equals_a_plain_convolution_and_learns_down_its_slope():
+    rng = np.random.default_rng(4)
+    windows, targets = rng.integers(97, 105, (6, byte_conv_language.WINDOW)).astype(np.uint8), np.arange(6) % 3
+    names, rate = ["xa", "xb", "xc"], 1e-3
+    net, after = (byte_conv_language.train(windows, targets, names, epochs=n, rate=rate) for n in (0, 1))
+    loss, scores = window_loss(net, windows, targets)
+    assert np.allclose(byte_conv_language.window_probabilities(net, net.tables(), windows), scores, atol=1e-5)
+    # The first step of Adam moves every parameter by the learning rate, against the sign of its slope.
+    for now, moved in ((net.embedding, after.embedding), (net.filters[1], after.filters[1]), (net.weights, after.weights), (net.bias, after.bias)):
+        for at in {tuple(rng.integers(0, s) if s != 256 else int(rng.integers(97, 105)) for s in now.shape) for _ in range(6)}:
+            kept = now[at]
+            now[at] = kept + 1e-5
+            slope = (window_loss(net, windows, targets)[0] - loss) / 1e-5
+            now[at] = kept
+            if abs(slope) > 1e-3:
+                assert np.isclose(moved[at] - kept, -rate * np.sign(slope), rtol=0.01), (at, slope)
+
+
+def test_languages_are_learned_from_all_parts_of_very_long_texts(spark):
+    # texts made up for the test: what tells them apart comes after the first megabyte
+    texts = [(1, "12 34\n" * 200_000 + "abc bca " * 100_000, "xa"), (2, "12 34\n" * 200_000 + "xyz zyx " * 100_000, "xb"), (3, None, "xa"), (4, "", None)]
+    net = byte_conv_language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), max_windows=600)
+    new = spark.createDataFrame([(5, "bca abc abc"), (6, "zyx xyz xyz " * 100_000)], "doc_id long, text string")
+    assert {tuple(r)[:2] for r in byte_conv_language.identify_languages(new, net).collect()} == {(5, "xa"), (6, "xb")}
+
+
+def test_toxicity_training_equals_a_plain_loop():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice([["kind", "calm", "word"], ["rude", "foul", "word"]][i % 2], 12)) for i in range(80)]
+    shard = pa.table({"id": range(80), "label": [i % 2 for i in range(80)], "text": texts})
+    examples = []
+    for text in texts:
+        _, feature = toxicity.features(next(text_blocks(pa.array([text]))))
+        examples.append([0, *sorted({int(f) % 2**toxicity.FEATURE_BITS for f in feature})])
+    z, n = {}, {}
+
+    def weight(f):
+        if abs(z.get(f, 0)) <= toxicity.L1:
+            return 0.0
+        return (np.sign(z[f]) * toxicity.L1 - z[f]) / ((toxicity.BETA + n[f] ** 0.5) / toxicity.ALPHA + toxicity.L2)
+
+    order = np.random.default_rng(5)
+    for _ in range(toxicity.EPOCHS):
+        for i in order.permutation(80):
+            weights = {f: weight(f) for f in examples[i]}
+            slope = 1 / (1 + np.exp(-sum(weights.values()))) - i % 2
+            for f, w in weights.items():
+                grown = n.get(f, 0) + slope**2
+                z[f] = z.get(f, 0) + slope - (grown**0.5 - n.get(f, 0) ** 0.5) / toxicity.ALPHA * w
+                n[f] = grown
+    found = dict(zip(*toxicity._train_shard(shard).to_pydict().values(), strict=True))
+    want = {f: weight(f) for f in z if weight(f)}
+    assert want and found.keys() == want.keys() and all(np.isclose(found[f], w) for f, w in want.items())
