@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onomast.llm.textblocks import TextBlock, text_blocks
+from onomast.llm.textblocks import BLOCK_BYTES, TextBlock, text_blocks
 from onomast.sources.tables import read_table
 
 BUCKETS = 256
@@ -48,18 +48,23 @@ def _short_text_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (short[:, None] * BUCKETS + bucket)[np.arange(SPAN + 1) < lengths[short, None] + 2]
 
 
-def bucket_counts(block: TextBlock) -> np.ndarray:
-    """Counts of hashed triplets: (rows, BUCKETS). A triplet never crosses the end of its text."""
-    data, n = block.data.astype(np.uint32), len(block.data)
+def bucket_counts(block: TextBlock, max_bytes: int = BLOCK_BYTES) -> np.ndarray:
+    """Counts of hashed triplets: (rows, BUCKETS). A triplet never crosses the end of its text.
+
+    Triplets are hashed ``max_bytes`` of text at a time, so a very long text takes no more memory than others.
+    """
     counts = np.zeros(block.rows * BUCKETS, np.int64)
-    row = np.repeat(np.arange(block.rows), np.diff(block.offsets))
-    for kind, (second, third) in enumerate(TRIPLETS):
-        if n <= third:
-            continue
-        bucket = _buckets(data[:-third], data[second : n - third + second], data[third:], kind)
-        inside = row[:-third] == row[third:]
-        counts += np.bincount((row[:-third] * BUCKETS + bucket)[inside], minlength=len(counts))
-    np.add.at(counts, _short_text_counts(data, block.offsets), 1)
+    for start in range(0, len(block.data), max_bytes):
+        data = block.data[start : start + max_bytes + SPAN - 1].astype(np.uint32)
+        row = np.repeat(np.arange(block.rows), np.diff(np.clip(block.offsets - start, 0, len(data))))
+        for kind, (second, third) in enumerate(TRIPLETS):
+            n = min(len(data) - third, max_bytes)
+            if n <= 0:
+                continue
+            bucket = _buckets(data[:n], data[second : second + n], data[third : third + n], kind)
+            inside = row[:n] == row[third : third + n]
+            counts += np.bincount((row[:n] * BUCKETS + bucket)[inside], minlength=len(counts))
+    np.add.at(counts, _short_text_counts(block.data, block.offsets), 1)
     return counts.reshape(block.rows, BUCKETS)
 
 

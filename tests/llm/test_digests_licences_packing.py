@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from onomast.llm.licence_scan import canonical_text, known_licences, scan_licences
 from onomast.llm.licence_texts import KNOWN_LICENCES, LICENCE_MARKS, MIT
-from onomast.llm.quartile_digest import document_fingerprints, fingerprint_likeness, fingerprints, likeness, with_fingerprints
+from onomast.llm.quartile_digest import BUCKETS, SPAN, TRIPLETS, bucket_counts, document_fingerprints, fingerprint_likeness, fingerprints, likeness, with_fingerprints
 from onomast.llm.sequence_packing import SEQUENCE_LENGTHS, pack, pack_documents, sequence_cost
 from onomast.llm.textblocks import text_blocks
 from tests.llm.support import frame, odd_texts
@@ -124,3 +124,34 @@ def test_sequence_length_suits_what_is_still_to_come():
     assert sum(sequence_cost(n) for n in size.tolist()) < 1.4 * mixed.sum()
     _, _, size = pack(np.repeat([1100, 940], 100), SEQUENCE_LENGTHS)
     assert size.tolist() == [2048] * 100
+
+
+def test_fingerprints_equal_counting_one_by_one():
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdé 漢\n", k=rng.randrange(SPAN, 400))) for _ in range(12)]
+    for block in text_blocks(pa.array(texts)):
+        counts = [[0] * BUCKETS for _ in texts]
+        for row, text in enumerate(t.encode() for t in texts):
+            for kind, (second, third) in enumerate(TRIPLETS):
+                for at in range(len(text) - third):
+                    value = text[at] + (text[at + second] << 8) + (text[at + third] << 16) + (kind << 24)
+                    counts[row][value * 0x9E3779B1 % 2**32 >> 24] += 1
+        assert all(np.array_equal(bucket_counts(block, size), counts) for size in (5, 64, 1 << 20))
+        for found, count in zip(fingerprints(block), counts, strict=True):
+            quartiles = [sorted(count)[q * BUCKETS // 4 - 1] for q in (1, 2, 3)]
+            codes = [sum(c > limit for limit in quartiles) for c in count]
+            assert found[1:].tolist() == [sum(codes[i + k] << 2 * k for k in range(4)) for i in range(0, BUCKETS, 4)]
+
+
+def test_packing_equals_looking_at_every_open_sequence():
+    rng = np.random.default_rng(3)
+    lengths = -np.sort(-rng.integers(1, 65, 400))
+    held = []
+    for length in lengths.tolist():
+        fitting = [i for i, used in enumerate(held) if used + length <= 64]
+        if fitting:
+            held[max(fitting, key=lambda i: held[i])] += length
+        else:
+            held.append(length)
+    sequence, _, _ = pack(lengths, (64,))
+    assert sorted(np.bincount(sequence, lengths).tolist()) == sorted(held)

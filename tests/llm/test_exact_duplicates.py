@@ -1,5 +1,6 @@
 """Groups of equal texts against a plain dictionary, also with a weak fingerprint and very small chunks."""
 
+import hashlib
 import re
 from collections import defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onomast.llm import exact_duplicates as module
-from onomast.llm.exact_duplicates import exact_duplicates
+from onomast.llm.exact_duplicates import document_copies, exact_duplicates
 
 LONG = "many words of one long text " * 400
 ROWS = [
@@ -49,3 +50,11 @@ def test_repeated_rows_and_empty_table(spark):
     documents = spark.createDataFrame(ROWS[:3] + ROWS[:2], "doc_id long, text string, lang string")
     assert {tuple(r) for r in exact_duplicates(documents).collect()} == expected(ROWS[:3])
     assert exact_duplicates(documents.limit(0)).count() == 0
+
+
+def test_documents_of_a_folder(spark, tmp_path):
+    rows = [r for r in ROWS if r[0] is not None]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = {i: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest() for i, t, _ in rows}
+    found = document_copies(spark, str(tmp_path)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert {tuple(r) for r in found.collect()} == {(*r, digests[r[0]]) for r in expected(rows)}

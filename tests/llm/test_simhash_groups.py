@@ -10,7 +10,7 @@ import xxhash
 
 from onomast.llm import simhash_groups as module
 from onomast.llm.link_groups import link_groups
-from onomast.llm.simhash_groups import fingerprint_links, groups_per_grid, simhash_groups
+from onomast.llm.simhash_groups import fingerprint_links, groups_per_grid, near_duplicate_documents, simhash_groups
 from onomast.llm.textblocks import text_blocks
 from tests.llm.support import frame, odd_texts
 
@@ -75,3 +75,13 @@ def test_long_texts_are_hashed_in_slices(shingle_words):
         block = next(text_blocks(pa.array([text])))
         prints = {int(module._block_fingerprints(block, shingle_words, size)[0]) for size in (8, 33, 64, 1 << 20)}
         assert len(prints) == 1, text
+
+
+def test_documents_of_a_folder(spark, tmp_path):
+    # repeated rows, and columns named like those of the result
+    texts = [*odd_texts(), "zero"]
+    documents = frame(spark, texts).selectExpr("*", "1 AS fingerprint", "'x' AS id", "2 AS component_id")
+    documents.unionAll(documents.limit(4)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_duplicate_documents(spark, str(tmp_path)).select("doc_id", "fingerprint").collect()
+    assert {tuple(r) for r in found} == {(i, f"{fingerprint(t):016x}") for i, t in enumerate(texts)}
+    assert len(found) == len(texts) + 4
